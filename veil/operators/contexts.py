@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from veil.functions.claims import claim_problem, parse_claim
+from veil.operators.access_sql import with_access
 from veil.sources.store import new_run_dir, write_and_reread
 from veil.sources.tables import Source
 
@@ -93,3 +94,7 @@ def default_principal(contexts: DataFrame) -> str | None:
         F.min("principal").alias("b"),
     ).collect()[0]
     return row["a"] if row["a"] is not None else row["b"]
+
+
+# Reference SQL: the current context of each principal.
+CLAIMS_INGEST_SQL = with_access('SELECT principal, tenant, "user", org, mode, root, permissions, updated_at FROM contexts')

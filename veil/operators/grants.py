@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from veil.functions.types import satisfied_names
+from veil.operators.access_sql import with_access
 from veil.plans.skew import salted_join
 from veil.sources.store import new_run_dir, write_and_reread
 from veil.sources.tables import Source
@@ -145,3 +146,43 @@ def visible_entities_all_users(spark: SparkSession, source: str, run_id: str | N
     reach = user_reach(s.table("subject_grants"), s.table("role_grants"), s.table("group_members"))
     out = f"{new_run_dir(spark, 'visible_entities_all_users', run_id)}/visible_entities"
     return write_and_reread(reach, out, partition_by=["object_type"])
+
+
+# Reference SQL for the grant jobs.
+LIVE_GRANT_SUBJECTS_SQL = with_access(
+    "SELECT entity_id, object_type, subject_type, subject_id, count(DISTINCT grant_id) AS grants "
+    "FROM live_rows GROUP BY ALL"
+)
+GROUP_MEMBERSHIP_LIVE_SQL = "SELECT DISTINCT group_id, member_id FROM group_members WHERE is_deleted = false"
+PERMISSION_EXPAND_SQL = """
+SELECT DISTINCT grant_id, satisfied_name FROM (
+  SELECT grant_id, perm_name AS satisfied_name FROM grant_perms WHERE is_deleted = false
+  UNION ALL
+  SELECT grant_id, replace(perm_name, '.advanced.', '.basic.') FROM grant_perms
+  WHERE is_deleted = false AND strpos(perm_name, '.advanced.') > 0)
+"""
+ORPHAN_GRANTS_AUDIT_SQL = """
+WITH rows AS (SELECT DISTINCT grant_id, entity_id, subject_id, subject_type, object_type, is_deleted FROM subject_grants),
+m AS (SELECT DISTINCT group_id FROM group_members WHERE is_deleted = false)
+SELECT r.*, CASE
+  WHEN r.is_deleted IS DISTINCT FROM false THEN 'deleted_entity_grant'
+  WHEN NOT EXISTS (SELECT 1 FROM role_grants g WHERE g.grant_id = r.grant_id) THEN 'missing_grant'
+  WHEN NOT EXISTS (SELECT 1 FROM role_grants g WHERE g.grant_id = r.grant_id AND g.is_deleted = false) THEN 'deleted_grant'
+  WHEN NOT EXISTS (SELECT 1 FROM role_grants g WHERE g.grant_id = r.grant_id AND g.is_active = true) THEN 'inactive_grant'
+  WHEN r.subject_type = 'USER_GROUP' AND r.subject_id NOT IN (SELECT group_id FROM m) THEN 'no_live_member'
+  WHEN r.subject_type IS NULL OR r.subject_type NOT IN ('USER_ID', 'USER_GROUP') THEN 'bad_subject_type'
+  ELSE 'live' END AS reason
+FROM rows r
+"""
+VISIBLE_ENTITIES_ALL_USERS_SQL = with_access(
+    """
+SELECT user_id, object_type, entity_id,
+  CASE WHEN bool_or(d) AND bool_or(NOT d) THEN 'both' WHEN bool_or(d) THEN 'user' ELSE 'group' END AS via
+FROM (
+  SELECT subject_id AS user_id, object_type, entity_id, true AS d FROM live_rows WHERE subject_type = 'USER_ID'
+  UNION ALL
+  SELECT m.member_id, g.object_type, g.entity_id, false FROM live_rows g JOIN members m
+    ON g.subject_type = 'USER_GROUP' AND m.group_id = g.subject_id)
+GROUP BY ALL
+"""
+)

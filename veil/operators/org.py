@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from veil.operators.access_sql import with_access
 from veil.sources.store import checkpoint_root, new_run_dir, write_and_reread
 from veil.sources.tables import Source
 
@@ -108,3 +109,14 @@ def default_root_unit(org_units: DataFrame) -> str | None:
         .collect()[0]
     )
     return row["u"]
+
+
+# Reference SQL for the org jobs.
+ORG_LIVE_EDGES_SQL = (
+    "SELECT DISTINCT org_id, parent_org_id FROM org_units WHERE is_deleted IS NOT TRUE"
+)
+ORG_CLOSURE_SQL = with_access("SELECT org_id, ancestor_id, depth FROM closure")
+ORG_SUBTREE_OF_ROOT_SQL = with_access(
+    "SELECT c.org_id, c.depth FROM closure c WHERE c.ancestor_id = "
+    "(SELECT min(org_id) FROM org_edges WHERE org_id = parent_org_id)"
+)

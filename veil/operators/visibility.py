@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from veil.functions.types import object_type
+from veil.operators.access_sql import with_access
 from veil.operators.contexts import Context, context_for, contexts_of, default_principal
 from veil.operators.grants import GROUP, USER, live_grant_rows, live_memberships
 from veil.operators.org import closure_of, subtree_of
@@ -413,3 +414,100 @@ def context_identity_check(spark: SparkSession, source: str) -> DataFrame:
         F.max(F.when(F.col("variant") == "tenant", F.col("visible"))).alias("tenant_changed"),
         F.max(F.when(F.col("variant") == "org", F.col("visible"))).alias("org_changed"),
     )
+
+
+# ---- reference SQL ---------------------------------------------------------------------------
+
+GOVERNED_READ_SQL = with_access("SELECT entity_id, object_type, org_id, name, status FROM visible")
+FILTER_RELATED_TYPE_SQL = with_access(
+    "SELECT entity_id, object_type FROM recs WHERE entity_id IN (SELECT entity_id FROM b_type)"
+)
+FILTER_ORG_SCOPE_SQL = with_access(
+    "SELECT entity_id, object_type, org_id FROM recs WHERE entity_id IN (SELECT entity_id FROM b_org)"
+)
+FILTER_USER_GRANT_SQL = with_access(
+    "SELECT entity_id, object_type FROM recs WHERE entity_id IN (SELECT entity_id FROM b_user)"
+)
+FILTER_GROUP_GRANT_SQL = with_access(
+    "SELECT entity_id, object_type FROM recs WHERE entity_id IN (SELECT entity_id FROM b_group)"
+)
+VISIBLE_IDS_SQL = with_access("SELECT entity_id FROM visible ORDER BY entity_id")
+GOVERNED_AGGREGATE_SQL = with_access(
+    "SELECT object_type, status, count(*) AS records, max(risk_score) AS max_risk, min(created_at) AS first_created "
+    "FROM visible GROUP BY ALL"
+)
+REPORT_TOTALS_SQL = with_access(
+    "SELECT count(*) AS records, count(due_date) AS with_due, max(due_date) AS max_due FROM visible"
+)
+GOVERNED_VIEW_GUARD_SQL = with_access(
+    "SELECT count(*) AS records, min(quantity) AS min_quantity, max(quantity) AS max_quantity, "
+    "min(created_at) AS min_created FROM visible"
+)
+GOVERNED_JOIN_SQL = with_access(
+    "SELECT l.entity_id AS left_id, r.entity_id AS right_id, l.org_id, r.object_type AS right_type "
+    "FROM visible l JOIN visible r ON l.org_id = r.org_id "
+    "WHERE l.object_type = 'Engagement' AND r.object_type <> 'Engagement'"
+)
+ACCESS_REVIEW_REPORT_SQL = with_access(
+    """
+SELECT v.entity_id,
+  (SELECT count(DISTINCT subject_id) FROM live_rows g WHERE g.entity_id = v.entity_id
+     AND g.object_type = v.object_type AND g.subject_type = 'USER_ID') AS users,
+  (SELECT count(DISTINCT subject_id) FROM live_rows g WHERE g.entity_id = v.entity_id
+     AND g.object_type = v.object_type AND g.subject_type = 'USER_GROUP') AS groups
+FROM visible v
+"""
+)
+FILTER_THRESHOLD_SQL = with_access(
+    """
+SELECT r.entity_id, r.object_type, r.quantity FROM recs r
+JOIN (SELECT object_type, min(TRY_CAST(trim(entity_id) AS BIGINT)) AS threshold FROM reach_rows
+      WHERE regexp_full_match(trim(entity_id), '-?[0-9]+') GROUP BY object_type) t
+  ON t.object_type = r.object_type
+WHERE r.quantity >= t.threshold
+"""
+)
+
+_PAIR_COUNTS = """
+ureach AS (
+  SELECT subject_id AS u, object_type, entity_id FROM live_rows WHERE subject_type = 'USER_ID'
+  UNION
+  SELECT m.member_id, g.object_type, g.entity_id FROM live_rows g JOIN members m
+    ON g.subject_type = 'USER_GROUP' AND m.group_id = g.subject_id
+),
+pairs AS (
+  SELECT c.key, r.entity_id,
+    coalesce(c.mode = 'DISABLE', false) AS dis,
+    coalesce(c.root <> r.object_type AND list_contains(c.permissions, r.object_type), false) AS bt,
+    coalesce(c.root = r.object_type AND c.mode = 'RBAC_ABAC' AND EXISTS (
+      SELECT 1 FROM closure x WHERE x.org_id = r.org_id AND x.ancestor_id = c.org), false) AS bo,
+    coalesce(c.root = r.object_type AND EXISTS (
+      SELECT 1 FROM ureach x WHERE x.u = c."user" AND x.object_type = r.object_type AND x.entity_id = r.entity_id), false) AS bg
+  FROM ctx_keys c, recs r
+),
+counts AS (
+  SELECT key, count(*) FILTER (WHERE dis OR bt OR bo OR bg) AS visible, count(*) FILTER (WHERE bg) AS by_grant,
+    count(*) FILTER (WHERE bo) AS by_org, count(*) FILTER (WHERE bt) AS by_type, count(*) AS total
+  FROM pairs GROUP BY key
+)
+"""
+
+VISIBLE_COUNTS_BY_CONTEXT_SQL = with_access(
+    "SELECT key AS principal, visible, by_grant, by_org, by_type, total FROM counts",
+    'ctx_keys AS (SELECT principal AS key, "user", org, mode, root, permissions FROM contexts),' + _PAIR_COUNTS,
+)
+CONTEXT_IDENTITY_CHECK_SQL = with_access(
+    """
+SELECT c.principal, b.visible AS base, t.visible AS tenant_changed, o.visible AS org_changed
+FROM contexts c
+JOIN counts b ON b.key = 'b:' || c.principal
+JOIN counts t ON t.key = 't:' || c.principal
+LEFT JOIN counts o ON o.key = 'o:' || c.principal
+""",
+    """ctx_keys AS (
+  SELECT 'b:' || principal AS key, "user", org, mode, root, permissions FROM contexts
+  UNION ALL SELECT 't:' || principal, "user", org, mode, root, permissions FROM contexts
+  UNION ALL SELECT 'o:' || principal, "user", 'no unit has this id', mode, root, permissions FROM contexts WHERE mode = 'ABAC'
+),"""
+    + _PAIR_COUNTS,
+)
