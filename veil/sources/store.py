@@ -42,4 +42,5 @@ def write_and_reread(df: DataFrame, path: str, partition_by: list[str] | None =
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return df.sparkSession.read.parquet(path).select(*df.columns)
+    # Reading with the written schema keeps partition columns' types (no inference from folder names).
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
