@@ -26,7 +26,7 @@ def _share(matched: Column, rows: Column) -> Column:
     return F.when(rows == 0, F.lit(1.0)).otherwise(matched / rows)
 
 
-def _tagged_counts(counts: DataFrame, keys: DataFrame, on: list[str], kind: str) -> DataFrame:
+def tagged_counts(counts: DataFrame, keys: DataFrame, on: list[str], kind: str) -> DataFrame:
     """(kind, n, matched) for each key of ``counts``; ``matched`` when the key occurs in ``keys``."""
     found = keys.select(*on).distinct().withColumn("matched", F.lit(True))
     return counts.join(found, on, "left").select(
@@ -44,9 +44,9 @@ def referential_integrity(spark: SparkSession, source: str) -> DataFrame:
     users = s.table("user_claims").select(F.lit(USER).alias("subject_type"), F.col("principal").alias("subject_id"))
     groups = s.table("group_members").select(F.lit(GROUP).alias("subject_type"), F.col("group_id").alias("subject_id"))
     tagged = (
-        _tagged_counts(by_entity, s.table("engagements"), ["entity_id"], "entity")
-        .unionByName(_tagged_counts(by_grant, s.table("role_grants"), ["grant_id"], "grant"))
-        .unionByName(_tagged_counts(by_subject, users.unionByName(groups), ["subject_type", "subject_id"], "subject"))
+        tagged_counts(by_entity, s.table("engagements"), ["entity_id"], "entity")
+        .unionByName(tagged_counts(by_grant, s.table("role_grants"), ["grant_id"], "grant"))
+        .unionByName(tagged_counts(by_subject, users.unionByName(groups), ["subject_type", "subject_id"], "subject"))
     )
 
     def total(kind: str, matched_only: bool) -> Column:
