@@ -1,9 +1,14 @@
 """Organisation tree: live edges, ancestor closure and subtrees.
 
-Reachability is computed breadth first: each round follows one more edge from
-the pairs found in the previous round and keeps only pairs not seen before, so
-the first round that reaches a pair gives its least depth, and self-loops and
-cycles stop producing new pairs (the loop ends).  Each round's new pairs are
+The subtree of one unit is computed breadth first: each round follows one
+more edge from the pairs found in the previous round and keeps only pairs not
+seen before, so the first round that reaches a pair gives its least depth,
+and self-loops and cycles stop producing new pairs (the loop ends).
+
+The closure of the whole tree is computed by path doubling: each round joins
+the pairs found so far with themselves, so after k rounds every pair joined
+by a path of at most 2^k edges is known, with its least depth.  A tree of
+depth D needs about log2(D) + 1 rounds instead of D.  Every round's result is
 checkpointed to the shared checkpoint folder, which keeps the lineage short.
 """
 
@@ -63,12 +68,41 @@ def _nodes(edges: DataFrame) -> DataFrame:
     return edges.select(F.col("org_id").alias("n")).union(edges.select(F.col("parent_org_id").alias("n"))).distinct()
 
 
+def closure_by_doubling(step: DataFrame, nodes: DataFrame) -> DataFrame:
+    """All (start, node, depth) over ``step`` edges (src -> dst), least depth, each node with itself at 0.
+
+    The loop ends when a round adds no pair and lowers no depth: pairs only
+    accumulate and depths only fall, so an unchanged count and depth sum
+    mean the closure is complete.
+    """
+    spark = step.sparkSession
+    checkpoint_root(spark)
+    edges = step.filter(F.col("src") != F.col("dst")).select(
+        F.col("src").alias("start"), F.col("dst").alias("node"), F.lit(1).alias("depth")
+    )
+    selves = nodes.select(F.col("n").alias("start"), F.col("n").alias("node"), F.lit(0).alias("depth"))
+    found = (
+        selves.unionByName(edges).groupBy("start", "node").agg(F.min("depth").alias("depth")).checkpoint()
+    )
+    size = found.agg(F.count(F.lit(1)).alias("n"), F.sum("depth").alias("d")).first()
+    while True:
+        a, b = found.alias("a"), found.alias("b")
+        longer = a.join(b, F.col("a.node") == F.col("b.start")).select(
+            F.col("a.start").alias("start"), F.col("b.node").alias("node"),
+            (F.col("a.depth") + F.col("b.depth")).alias("depth"),
+        )
+        nxt = found.unionByName(longer).groupBy("start", "node").agg(F.min("depth").alias("depth")).checkpoint()
+        now = nxt.agg(F.count(F.lit(1)).alias("n"), F.sum("depth").alias("d")).first()
+        if (now.n, now.d) == (size.n, size.d):
+            return nxt
+        found, size = nxt, now
+
+
 def closure_of(org_units: DataFrame) -> DataFrame:
     """Ancestor closure over confirmed-live edges: (org_id, ancestor_id, depth), self at depth 0."""
     edges = edges_confirmed_live(org_units)
-    seeds = _nodes(edges).select(F.col("n").alias("start"), F.col("n").alias("node"))
     up = edges.select(F.col("org_id").alias("src"), F.col("parent_org_id").alias("dst"))
-    return reach(up, seeds).select(
+    return closure_by_doubling(up, _nodes(edges)).select(
         F.col("start").alias("org_id"), F.col("node").alias("ancestor_id"), F.col("depth").cast("int").alias("depth")
     )
 
