@@ -50,6 +50,7 @@ def union_result_files(spark: SparkSession, paths: list[str], out: str) -> DataF
     """Concatenate CSV result files that share one header into ``out``; return the combined rows.
 
     Headers are compared first, and differing headers raise ValueError.
+    ``out`` must be a new folder; an existing one makes the write fail.
     ``out`` gets one header file, named to sort first, plus headerless data
     parts written in parallel.  Concatenating the folder's files in name
     order gives one CSV with a single header.
@@ -63,8 +64,9 @@ def union_result_files(spark: SparkSession, paths: list[str], out: str) -> DataF
             raise ValueError(f"header of {p} differs: {other} != {header}")
     schema = StructType([StructField(n, StringType()) for n in header])
     rows = spark.read.option("header", True).option("enforceSchema", True).schema(schema).csv(paths)
-    rows.write.mode("overwrite").option("header", False).csv(f"{out}/data")
-    spark.createDataFrame([tuple(header)], schema).coalesce(1).write.mode("overwrite").option("header", False).csv(
-        f"{out}/0-header"
-    )
+    # ``out`` must not exist yet: files already there are never replaced
+    rows.write.mode("errorifexists").option("header", False).csv(f"{out}/data")
+    spark.createDataFrame([tuple(header)], schema).coalesce(1).write.mode("errorifexists").option(
+        "header", False
+    ).csv(f"{out}/0-header")
     return spark.read.option("header", False).schema(schema).csv(f"{out}/data")
