@@ -134,6 +134,14 @@ def org_subtree(spark: SparkSession, source: str, unit: str | None = None) -> Da
     return subtree_of(org_units, unit)
 
 
+def org_children(spark: SparkSession, source: str, unit: str | None = None) -> DataFrame:
+    """Units one level below ``unit`` over confirmed-live edges (default: the root unit); a self-loop lists the unit itself."""
+    org_units = Source(spark, source).table("org_units")
+    if unit is None:
+        unit = default_root_unit(org_units)
+    return edges_confirmed_live(org_units).filter(F.col("parent_org_id") == F.lit(unit)).select("org_id", "parent_org_id")
+
+
 def default_root_unit(org_units: DataFrame) -> str | None:
     """The smallest unit that is its own live parent (the tree's root self-loop)."""
     row = (
@@ -154,3 +162,8 @@ ORG_SUBTREE_OF_ROOT_SQL = with_access(
     "SELECT c.org_id, c.depth FROM closure c WHERE c.ancestor_id = "
     "(SELECT min(org_id) FROM org_edges WHERE org_id = parent_org_id)"
 )
+ORG_CHILDREN_OF_ROOT_SQL = """
+SELECT DISTINCT org_id, parent_org_id FROM org_units
+WHERE is_deleted = false
+  AND parent_org_id = (SELECT min(org_id) FROM org_units WHERE is_deleted = false AND org_id = parent_org_id)
+"""
