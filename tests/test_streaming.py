@@ -106,3 +106,41 @@ def test_late_rows_do_not_overwrite_newer(spark):
     spark.createDataFrame([older], schema).coalesce(1).write.parquet(os.path.join(stream_dir, "b1"))
     got = feeds.grant_change_stream_at(spark, f"{stream_dir}/*", run_id="late", files_per_batch=1).collect()
     assert [(r.is_deleted, r.rec_modified_time) for r in got] == [(True, newer[9])]
+
+
+def _stage_source(odd: str, parts: list[str], into: str, start: int = 0) -> None:
+    """A source folder whose grant feed is a directory of the given parts, beside the role grants."""
+    feed_dir = os.path.join(into, "subject_grants.parquet")
+    os.makedirs(feed_dir, exist_ok=True)
+    if not os.path.exists(os.path.join(into, "role_grants.parquet")):
+        os.link(os.path.join(odd, "role_grants.parquet"), os.path.join(into, "role_grants.parquet"))
+    for i, p in enumerate(parts, start):
+        for f in os.listdir(p):
+            if f.endswith(".parquet"):
+                os.link(os.path.join(p, f), os.path.join(feed_dir, f"{i:02d}-{f}"))
+
+
+def _expected_counts(odd: str):
+    return sorted(rows_of_sql(duck(odd), feeds.LIVE_GRANT_COUNTS_STREAM_SQL), key=repr)
+
+
+def test_live_counts_over_many_batches_with_a_replay(spark, odd):
+    feed = spark.read.parquet(f"{odd}/subject_grants.parquet")
+    work = tempfile.mkdtemp(prefix="counts-")
+    parts = _split_feed(spark, feed, os.path.join(work, "parts"), 4, seed=5)
+    src = os.path.join(work, "src")
+    _stage_source(odd, parts + [parts[1]], src)
+    got = feeds.live_grant_counts_stream(spark, src, files_per_batch=1)
+    assert sorted(rows_of_spark(got), key=repr) == _expected_counts(odd)
+
+
+def test_live_counts_resume_after_stop(spark, odd):
+    feed = spark.read.parquet(f"{odd}/subject_grants.parquet")
+    work = tempfile.mkdtemp(prefix="counts-")
+    parts = _split_feed(spark, feed, os.path.join(work, "parts"), 4, seed=13)
+    src = os.path.join(work, "src")
+    _stage_source(odd, parts[:2], src)
+    feeds.live_grant_counts_stream(spark, src, run_id="resume", files_per_batch=1)
+    _stage_source(odd, parts[2:], src, start=2)
+    got = feeds.live_grant_counts_stream(spark, src, run_id="resume", files_per_batch=1)
+    assert sorted(rows_of_spark(got), key=repr) == _expected_counts(odd)

@@ -129,33 +129,112 @@ def live_counts(state: DataFrame, role_grants: DataFrame) -> DataFrame:
     )
 
 
+# Columns of a grant version in the order that decides which version is current
+# (the order of ``current_grants``): modification time, event time, deleted rank,
+# then the remaining columns as a last tie-break.
+_VERSION_ORDER = ["rec_modified_time", "event_time", "__d", "policy_id", "entity_org_id", "subject_type",
+                  "update_dt", "is_deleted", "tenant_hash"]
+_DELTA_SCHEMA = "grant_id bigint, object_type string, subject_type string, is_deleted boolean, sign int"
+_VERSION_STATE = (
+    "rec_modified_time timestamp_ntz, event_time timestamp_ntz, __d int, policy_id bigint, entity_org_id string, "
+    "subject_type string, update_dt timestamp_ntz, is_deleted boolean, tenant_hash string"
+)
+
+
+def _order_key(values) -> tuple:
+    """Sort key of one version: NULL below any value, as in Spark's ordering of structs."""
+    import pandas as pd
+
+    return tuple((0,) if v is None or (not isinstance(v, str) and pd.isna(v)) else (1, v) for v in values)
+
+
+def _grant_deltas(key, frames, state):
+    """For one grant key: keep the current version in state; on a change emit -1 for the old, +1 for the new."""
+    import pandas as pd
+
+    best = tuple(state.get) if state.exists else None
+    old = best
+    for pdf in frames:
+        flag = pdf["is_deleted"]
+        pdf = pdf.assign(__d=[2 if v is True else 1 if v is False else 0 for v in flag.astype(object)])
+        for values in pdf[_VERSION_ORDER].astype(object).itertuples(index=False, name=None):
+            values = tuple(None if (not isinstance(v, str) and pd.isna(v)) else v for v in values)
+            if best is None or _order_key(values) > _order_key(best):
+                best = values
+    if best == old:
+        return
+    state.update(best)
+    grant_id, _, _, object_type = key
+    rows = []
+    at = {c: i for i, c in enumerate(_VERSION_ORDER)}
+    if old is not None:
+        rows.append((grant_id, object_type, old[at["subject_type"]], old[at["is_deleted"]], -1))
+    rows.append((grant_id, object_type, best[at["subject_type"]], best[at["is_deleted"]], 1))
+    yield pd.DataFrame(rows, columns=["grant_id", "object_type", "subject_type", "is_deleted", "sign"])
+
+
+def grant_count_deltas(feed: DataFrame) -> DataFrame:
+    """Streaming +1/-1 rows per grant key whose current version changed, from a state of one version per key."""
+    from pyspark.sql.streaming.state import GroupStateTimeout
+
+    return feed.groupBy(*GRANT_KEY).applyInPandasWithState(
+        _grant_deltas, _DELTA_SCHEMA, _VERSION_STATE, "update", GroupStateTimeout.NoTimeout
+    )
+
+
 def live_grant_counts_stream(
     spark: SparkSession, source: str, run_id: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Stream the grant feed and keep counts of live current grants per type and subject kind.
-
-    After every micro-batch the counts are recomputed from the current-state
-    table against the static role grants and stored under that batch id; the
-    result is the latest batch's counts.
+    """Stream the grant feed and keep running counts of live current grants per type and subject kind.
+
+    The state store keeps the current version of every grant key. A batch
+    emits, for each key whose version changed, -1 for the old version and +1
+    for the new. Only live rows count (not deleted, grant live in the static
+    role grants). The batch's net change per (type, subject kind) is added to
+    the previous batch's totals and stored under this batch's id, so a batch
+    costs its own changes, and a replayed batch recomputes the same totals
+    from the same predecessor.
     """
     root = source.rstrip("/")
     path = f"{root}/subject_grants.parquet"
     run = new_run_dir(spark, "live_grant_counts_stream", run_id)
-    schema = _grant_schema(spark, path)
-    role_grants = spark.read.parquet(f"{root}/role_grants.parquet")
+    live_ids = live_role_grants(spark.read.parquet(f"{root}/role_grants.parquet")).select("grant_id").distinct()
+    counts_schema = "object_type string, subject_type string, live bigint"
+    key = ["object_type", "subject_type"]
 
-    def counts_after(batch_id: int) -> None:
-        state = current_grant_state(spark, f"{run}/current", schema)
-        live_counts(state, role_grants).write.mode("overwrite").parquet(f"{run}/counts/batch_id={batch_id}")
+    def totals(batch_id: int) -> DataFrame:
+        return _read_table(spark, f"{run}/counts/batch_id={batch_id}", counts_schema)
 
-    updates = grant_updates(read_feed(spark, path, files_per_batch))
-    _run_upsert(updates, f"{run}/current", f"{run}/checkpoint", counts_after)
-    counts_schema = "object_type string, subject_type string, live bigint"
+    def add_batch(batch: DataFrame, batch_id: int) -> None:
+        net = (
+            batch.filter(F.col("is_deleted").eqNullSafe(False))
+            .join(live_ids, "grant_id", "left_semi")
+            .groupBy(*key)
+            .agg(F.sum("sign").cast("bigint").alias("live"))
+        )
+        before = totals(batch_id - 1) if batch_id > 0 else spark.createDataFrame([], counts_schema)
+        after = (
+            before.unionByName(net)
+            .groupBy(*key)
+            .agg(F.sum("live").cast("bigint").alias("live"))
+            .filter(F.col("live") != 0)
+        )
+        after.write.mode("overwrite").parquet(f"{run}/counts/batch_id={batch_id}")
+
+    query = (
+        grant_count_deltas(read_feed(spark, path, files_per_batch))
+        .writeStream.outputMode("update")
+        .foreachBatch(add_batch)
+        .option("checkpointLocation", f"{run}/checkpoint")
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
     counts = _read_table(spark, f"{run}/counts", counts_schema + ", batch_id int")
     last = counts.agg(F.max("batch_id")).first()[0]
     if last is None:
-        return live_counts(current_grant_state(spark, f"{run}/current", schema), role_grants)
-    return counts.filter(F.col("batch_id") == last).select("object_type", "subject_type", "live")
+        return spark.createDataFrame([], counts_schema)
+    return counts.filter(F.col("batch_id") == last).select(*key, "live")
 
 
 def membership_updates(feed: DataFrame) -> DataFrame:
