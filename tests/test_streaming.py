@@ -144,3 +144,34 @@ def test_live_counts_resume_after_stop(spark, odd):
     _stage_source(odd, parts[2:], src, start=2)
     got = feeds.live_grant_counts_stream(spark, src, run_id="resume", files_per_batch=1)
     assert sorted(rows_of_spark(got), key=repr) == _expected_counts(odd)
+
+
+def test_snapshot_plus_later_batches_give_the_current_state(spark, odd):
+    feed = spark.read.parquet(f"{odd}/subject_grants.parquet")
+    work = tempfile.mkdtemp(prefix="snap-")
+    stream_dir = os.path.join(work, "in")
+    os.makedirs(stream_dir)
+    parts = _split_feed(spark, feed, os.path.join(work, "parts"), 4, seed=17)
+
+    def deliver(ps, start):
+        for i, p in enumerate(ps, start):
+            for f in os.listdir(p):
+                if f.endswith(".parquet"):
+                    os.link(os.path.join(p, f), os.path.join(stream_dir, f"{i:02d}-{f}"))
+
+    deliver(parts[:2], 0)
+    feeds.grant_change_stream_at(spark, stream_dir, run_id="snap", files_per_batch=1, compact=True)
+    deliver(parts[2:], 2)
+    # read from the snapshot plus the batch folders written after it
+    later = feeds.grant_change_stream_at(spark, stream_dir, run_id="snap", files_per_batch=1, compact=False)
+    assert sorted(rows_of_spark(later), key=repr) == _expected(spark, odd)
+    from veil.sources.store import new_run_dir
+
+    run = new_run_dir(spark, "grant_change_stream", "snap")
+    schema = feeds._grant_schema(spark, stream_dir)
+    first, second = feeds._subfolders(spark, f"{run}/snapshots", "upto="), None
+    second = feeds.compact_grant_state(spark, run, schema)
+    assert second is not None and second > max(first)
+    assert feeds.compact_grant_state(spark, run, schema) == second
+    compacted = feeds.current_grant_state(spark, run, schema)
+    assert sorted(rows_of_spark(compacted), key=repr) == _expected(spark, odd)

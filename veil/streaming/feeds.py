@@ -91,8 +91,55 @@ def grant_updates(feed: DataFrame) -> DataFrame:
     return current_grants(feed)
 
 
-def current_grant_state(spark: SparkSession, table_dir: str, schema) -> DataFrame:
-    return current_grants(_read_table(spark, table_dir, schema)).select(*GRANT_OUT)
+def _subfolders(spark: SparkSession, folder: str, prefix: str) -> list[int]:
+    """The numbers N of sub-folders named ``<prefix>N`` (a listing of one small folder)."""
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    fs = jpath.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not fs.exists(jpath):
+        return []
+    found = []
+    for st in fs.listStatus(jpath):
+        name = st.getPath().getName()
+        if st.isDirectory() and name.startswith(prefix) and name[len(prefix):].isdigit():
+            found.append(int(name[len(prefix):]))
+    return found
+
+
+def _state_rows(spark: SparkSession, run: str, schema) -> DataFrame:
+    """Stored grant versions: the latest snapshot plus the batch folders written after it."""
+    snaps = _subfolders(spark, f"{run}/snapshots", "upto=")
+    with_batch = spark.createDataFrame([], schema).withColumn("batch_id", F.lit(None).cast("int")).schema
+    changes = _read_table(spark, f"{run}/current", with_batch)
+    if not snaps:
+        return changes.drop("batch_id")
+    upto = max(snaps)
+    snapshot = spark.read.schema(schema).parquet(f"{run}/snapshots/upto={upto}")
+    # batch folders are a partition column, so only the later folders are read
+    return snapshot.unionByName(changes.filter(F.col("batch_id") > upto).drop("batch_id"))
+
+
+def current_grant_state(spark: SparkSession, run: str, schema) -> DataFrame:
+    """The current grant state of a streaming run folder, folded per key."""
+    return current_grants(_state_rows(spark, run, schema)).select(*GRANT_OUT)
+
+
+def compact_grant_state(spark: SparkSession, run: str, schema) -> int | None:
+    """Fold all versions written so far into a new snapshot folder ``snapshots/upto=N``; return N.
+
+    Nothing is removed: later reads start from the newest snapshot and add
+    only the batch folders after it.  Compacting again with no new batch
+    writes nothing.
+    """
+    batches = _subfolders(spark, f"{run}/current", "batch_id=")
+    if not batches:
+        return None
+    last = max(batches)
+    if last in _subfolders(spark, f"{run}/snapshots", "upto="):
+        return last
+    # a batch written meanwhile may be folded in too; reading it again later changes nothing
+    folded = current_grants(_state_rows(spark, run, schema))
+    folded.select(*schema.fieldNames()).write.mode("errorifexists").parquet(f"{run}/snapshots/upto={last}")
+    return last
 
 
 def _grant_schema(spark: SparkSession, feed_path: str):
@@ -112,11 +159,17 @@ def grant_change_stream(
     return grant_change_stream_at(spark, path, run_id, files_per_batch)
 
 
-def grant_change_stream_at(spark, path: str, run_id: str | None = None, files_per_batch: int | None = None):
+def grant_change_stream_at(
+    spark, path: str, run_id: str | None = None, files_per_batch: int | None = None, compact: bool = True
+):
+    """Stream the feed at ``path`` into a run's current-state table, compact it, and return the current state."""
     run = new_run_dir(spark, "grant_change_stream", run_id)
     updates = grant_updates(read_feed(spark, path, files_per_batch))
     _run_upsert(updates, f"{run}/current", f"{run}/checkpoint")
-    return current_grant_state(spark, f"{run}/current", _grant_schema(spark, path))
+    schema = _grant_schema(spark, path)
+    if compact:
+        compact_grant_state(spark, run, schema)
+    return current_grant_state(spark, run, schema)
 
 
 def live_counts(state: DataFrame, role_grants: DataFrame) -> DataFrame:
