@@ -19,7 +19,7 @@ per-(unit, type) aggregates plus the grant pairs of each user.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,6 +44,13 @@ class AccessData:
     role_grants: DataFrame
     group_members: DataFrame
     org_units: DataFrame
+    _subtrees: dict = field(default_factory=dict, repr=False)
+
+    def subtree(self, unit: str) -> DataFrame:
+        """Units in the subtree of ``unit``; computed once per unit (its rounds are checkpointed)."""
+        if unit not in self._subtrees:
+            self._subtrees[unit] = subtree_of(self.org_units, unit)
+        return self._subtrees[unit]
 
     @classmethod
     def from_source(cls, s: Source) -> "AccessData":
@@ -107,7 +114,7 @@ def flag_branches(records: DataFrame, ctx: Context | None, meta: AccessData, bra
         )
         rooted = records.filter(is_root).withColumn("by_type", no)
         if org_on:
-            units = subtree_of(meta.org_units, ctx.org)
+            units = meta.subtree(ctx.org)
             rooted = with_existence_flag(rooted, units, [("org_id", "org_id")], "by_org")
         else:
             rooted = rooted.withColumn("by_org", no)
