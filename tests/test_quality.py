@@ -47,3 +47,21 @@ def test_profile_drift_brute_force(spark, folder):
         ).fetchone()
         want.append((column, ndv, d, rate, round(nulls / n, 6) if n else None))
     assert got == sorted(want, key=repr)
+
+
+def test_enforced_gate_fails_the_job(spark):
+    ok = spark.createDataFrame([(1, True), (2, True)], "k int, passed boolean")
+    assert quality.enforce(ok, "passed", "gate").count() == 2
+    bad = spark.createDataFrame([(1, True), (2, False)], "k int, passed boolean")
+    with pytest.raises(Exception) as err:
+        quality.enforce(bad, "passed", "gate below threshold").select("k").collect()
+    assert "gate below threshold" in str(err.value)
+
+
+def test_referential_integrity_enforced_matches_report(spark, small):
+    report = quality.referential_integrity(spark, small).first()
+    if report.passed:
+        assert quality.referential_integrity(spark, small, enforce_gate=True).first().passed
+    else:
+        with pytest.raises(Exception):
+            quality.referential_integrity(spark, small, enforce_gate=True).collect()

@@ -34,8 +34,22 @@ def tagged_counts(counts: DataFrame, keys: DataFrame, on: list[str], kind: str)
     )
 
 
-def referential_integrity(spark: SparkSession, source: str) -> DataFrame:
-    """One row: raw rows and the shares whose entity, grant and subject exist, gated at 0.99."""
+def enforce(df: DataFrame, condition: str, message: str) -> DataFrame:
+    """``df`` unchanged, except that computing it fails when ``condition`` (a boolean column) is false on a row.
+
+    The check is evaluated by the executors as part of the job that uses the
+    result, so a gate stops a pipeline without collecting anything.
+    """
+    # assert_true is NULL when the condition holds and raises otherwise; as a filter
+    # it keeps every row and, unlike an unused column, is never pruned away
+    return df.filter(F.assert_true(F.col(condition), F.lit(message)).isNull())
+
+
+def referential_integrity(spark: SparkSession, source: str, enforce_gate: bool = False) -> DataFrame:
+    """One row: raw rows and the shares whose entity, grant and subject exist, gated at 0.99.
+
+    With ``enforce_gate`` the job fails instead of reporting ``passed = false``.
+    """
     s = Source(spark, source)
     feed = s.table("subject_grants")
     by_entity = feed.groupBy("entity_id").agg(F.count(F.lit(1)).alias("n"))
@@ -60,9 +74,12 @@ def referential_integrity(spark: SparkSession, source: str) -> DataFrame:
         _share(total("grant", True), rows).alias("grant_share"),
         _share(total("subject", True), rows).alias("subject_share"),
     )
-    return out.withColumn(
+    out = out.withColumn(
         "passed", (F.col("entity_share") > GATE) & (F.col("grant_share") > GATE) & (F.col("subject_share") > GATE)
     )
+    if enforce_gate:
+        return enforce(out, "passed", f"referential integrity below {GATE}")
+    return out
 
 
 def type_consistency(spark: SparkSession, source: str) -> DataFrame:
