@@ -71,3 +71,19 @@ def test_error_outcome_raises(spark, folder):
     with pytest.raises(pr.PolicyReadError) as err:
         pr.governed_table(spark, folder, report[0].table_name)
     assert err.value.error_class == report[0].error_class
+
+
+def test_type_coercion_counts_failed_values(spark, folder):
+    rows = pr.policy_type_coercion(spark, folder).collect()
+    assert rows
+    con = duck(folder)
+    for r in rows:
+        if r.conversion in ("missing_table", "missing_column"):
+            continue
+        want = {"string": "VARCHAR", "double": "DOUBLE"}[r.compared_as]
+        n = con.execute(
+            f'SELECT count(*) FROM {r.table_name} WHERE "{r.column_name}" IS NOT NULL '
+            f'AND TRY_CAST("{r.column_name}" AS {want}) IS NULL'
+        ).fetchall()[0][0]
+        assert r.failed_values == n, (r.table_name, r.column_name)
+        assert (r.conversion == "none") == (r.column_type == r.compared_as)

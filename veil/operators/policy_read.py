@@ -258,3 +258,58 @@ JOIN (SELECT object_type, min(TRY_CAST(trim(entity_id) AS BIGINT)) AS threshold
 WHERE l.l_quantity >= t.threshold
 """
 )
+
+
+# The type each row-filter argument is compared as.
+ARGUMENT_TYPES = {"id": "string", "type": "string", "org": "string", "value": "double"}
+
+
+def policy_type_coercion(spark: SparkSession, source: str) -> DataFrame:
+    """For every tag-policy argument bound to a column: the column's type, the type the filter
+    compares it as, how the value is converted, and how many stored values fail that conversion.
+
+    Each tagged table is scanned once, for all of its bound columns together.
+    """
+    s = Source(spark, source)
+    r = PolicyRegistry(spark, source)
+    bound = (
+        bind(r.policies, r.tags, r.keys)
+        .filter(F.col("column_name").isNotNull())
+        .select("policy_id", "table_name", "alias", "column_name")
+        .distinct()
+        .collect()
+    )
+    by_table: dict = {}
+    for b in bound:
+        by_table.setdefault(b.table_name, []).append(b)
+    rows = []
+    for table, args in sorted(by_table.items()):
+        if not s.has(table):
+            rows.extend((b.policy_id, table, b.alias, b.column_name, None, ARGUMENT_TYPES.get(b.alias), "missing_table", None)
+                        for b in args)
+            continue
+        data = s.table(table)
+        types = {f.name: f.dataType.simpleString() for f in data.schema.fields}
+        checks, present = [], []
+        for i, b in enumerate(args):
+            want = ARGUMENT_TYPES.get(b.alias, "string")
+            if b.column_name not in types:
+                continue
+            c = F.col(f"`{b.column_name}`")
+            failed = c.isNotNull() & F.expr(f"try_cast(`{b.column_name}` AS {want})").isNull()
+            checks.append(F.count_if(failed).alias(f"f{i}"))
+            present.append(i)
+        counts = data.agg(*checks).first() if checks else None
+        for i, b in enumerate(args):
+            want = ARGUMENT_TYPES.get(b.alias, "string")
+            have = types.get(b.column_name)
+            if have is None:
+                rows.append((b.policy_id, table, b.alias, b.column_name, None, want, "missing_column", None))
+                continue
+            how = "none" if have == want else "cast"
+            rows.append((b.policy_id, table, b.alias, b.column_name, have, want, how, counts[f"f{i}"]))
+    return spark.createDataFrame(
+        rows,
+        "policy_id bigint, table_name string, alias string, column_name string, column_type string, "
+        "compared_as string, conversion string, failed_values bigint",
+    )
