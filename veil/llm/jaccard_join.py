@@ -51,7 +51,7 @@ class Parts:
 
     Sets of sizes a and b that similar differ in at most (1-s)/(1+s) * (a+b) n-grams. Sizes are divided into classes so
     that the sizes of two similar sets are of the same class or of neighbouring ones; a set gives keys for its own class
-    and the next. Of the parts, SPARE may be empty; a set with more empty parts gives keys for these too.
+    and the next. A few parts more than needed may be empty; a set with more empty parts gives keys for these too.
     """
 
     SPARE = 4
@@ -70,14 +70,15 @@ class Parts:
     def _of_class(self, grams: np.ndarray, size_class: int) -> np.ndarray:
         largest = int(self.bounds[size_class + 1]) - 1
         differing = (100 - self.percent) * 2 * largest // (100 + self.percent)
-        parts = differing + 1 + self.SPARE if differing else 1
+        spare = self.SPARE + differing // 32
+        parts = differing + 1 + spare if differing else 1
         spread = mixed(grams + MIX)
         part = (spread % np.uint64(parts)).astype(np.int64)
         sums = np.zeros(parts, np.uint64)
         np.add.at(sums, part, mixed(spread))
         keys = mixed(sums + mixed(np.arange(parts, dtype=np.uint64) + np.uint64(size_class << 32)))
         filled = np.bincount(part, minlength=parts) > 0
-        return keys if parts - np.count_nonzero(filled) > self.SPARE else keys[filled]
+        return keys if parts - np.count_nonzero(filled) > spare else keys[filled]
 
 
 def measure_sets(docs: DataFrame, n: int) -> DataFrame:
@@ -206,7 +207,7 @@ def _extended(overlap: np.ndarray, grams: np.ndarray, holders: list[np.ndarray])
     return overlap + np.bincount(np.concatenate([holders[g] for g in grams.tolist()]), minlength=len(overlap))
 
 
-def cluster_links(docs: DataFrame, clusters: DataFrame, n: int, percent: int, block_grams: int = 400_000) -> DataFrame:
+def cluster_links(docs: DataFrame, clusters: DataFrame, n: int, percent: int, block_grams: int = 800_000) -> DataFrame:
     """Links (doc_id, other) within the clusters (node, component, n_shingles).
 
     A cluster with more than `block_grams` n-grams is divided into blocks, and each pair of blocks is a group of its
@@ -270,6 +271,16 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFra
     )
 
 
+def keep_one_of_each_group(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
+    """The rows of `docs` without those that are similar to a document of smaller doc_id, with all their columns.
+
+    Documents without words are similar to none and stay.
+    """
+    groups = similar_documents(docs, n, percent).filter("doc_id <> component_id").select("doc_id")
+    # Stored first, so the join knows how few they are and needn't shuffle the texts.
+    return docs.join(write_and_reread(groups, f"{new_run_dir(docs.sparkSession, 'jaccard')}/copies"), "doc_id", "left_anti")
+
+
 def document_ngram_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of the whole documents table: 4 words, similarity 0.85."""
     return similar_documents(spark.read.parquet(f"{folder}/documents.parquet"), n=4, percent=85)
