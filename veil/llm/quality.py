@@ -30,7 +30,7 @@ HEURISTICS = {
 # Each heuristic looks for one kind of junk. So it calls few good documents junk, and passes many junk documents.
 FALSE_ALARMS = 0.003  # share of good documents that it calls junk, at most
 LEAST_CAUGHT, LEAST_PASSED = 0.2, 0.5  # weights of its junk and good votes for junk documents, at least
-BUCKETS = 1024
+BUCKETS = 512
 GRADES = 20
 
 
@@ -113,7 +113,7 @@ def is_blank(text: str | None) -> bool:
     return not text or text.isspace()
 
 
-def fit_scorer(docs: DataFrame, sample_rows: int = 6_000) -> np.ndarray | None:
+def fit_scorer(docs: DataFrame, sample_rows: int = 4_000) -> np.ndarray | None:
     """Weights of the scorer. All documents vote; the scorer is fitted on at most `sample_rows` of them. None without
     any text to learn from."""
 
@@ -132,13 +132,14 @@ def fit_scorer(docs: DataFrame, sample_rows: int = 6_000) -> np.ndarray | None:
         for frame in frames:
             measured = [measure(t) for t in frame["text"] if not is_blank(t)]
             junk = [likelihood["".join(map(str, votes(m)))] for m, _ in measured]
-            yield pd.DataFrame({"features": [f.tolist() for _, f in measured], "junk": junk})
+            yield pd.DataFrame({"features": [f.astype("<f4").tobytes() for _, f in measured], "junk": junk})
 
     # The order is a hash, so the sample is the same in every run; its features come to the driver, not its texts.
     first = docs.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows)
     sample = docs.select("doc_id", "text").join(F.broadcast(first.distinct()), "doc_id", "left_semi")
-    rows = sample.select("text").mapInPandas(learn_from, "features array<double>, junk double").toPandas()
-    return train_scorer(np.stack(rows["features"]), rows["junk"].to_numpy()) if len(rows) else None
+    rows = sample.select("text").mapInPandas(learn_from, "features binary, junk double").toPandas()
+    features = np.frombuffer(b"".join(rows["features"]), "<f4").reshape(-1, BUCKETS)
+    return train_scorer(features, rows["junk"].to_numpy()) if len(rows) else None
 
 
 def junk_score(text: Column, weights: np.ndarray | None) -> Column:
