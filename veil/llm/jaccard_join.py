@@ -2,9 +2,9 @@
 
 Two stages find all links without comparing all pairs.
 
-* Parts. Each document's n-grams are dealt by hash into parts, slightly more parts than two similar sets can differ in
-  n-grams. So similar sets agree on at least one part that isn't empty, and documents that agree on a part form
-  clusters. This loses no link.
+* Parts. Each document's n-grams are dealt by hash into so many parts that the n-grams in which two similar sets differ
+  can't touch them all. So similar sets agree on at least one part that isn't empty, and documents that agree on a part form
+  clusters.
 * Prefix tree. Within a cluster the sets are ordered by how many documents hold an n-gram and stored as a prefix tree.
   A walk through the tree counts the overlap with all documents at once, once for each shared prefix, and leaves a
   subtree when the n-grams that remain can't bring any document to the threshold.
@@ -12,6 +12,7 @@ Two stages find all links without comparing all pairs.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -47,14 +48,17 @@ def ngram_set(text: str | None, n: int) -> np.ndarray:
 
 
 class Parts:
-    """Keys that two sets of similarity `percent` or more are sure to share.
+    """Keys that two sets of similarity `percent` or more share.
 
     Sets of sizes a and b that similar differ in at most (1-s)/(1+s) * (a+b) n-grams. Sizes are divided into classes so
     that the sizes of two similar sets are of the same class or of neighbouring ones; a set gives keys for its own class
-    and the next. A few parts more than needed may be empty; a set with more empty parts gives keys for these too.
+    and the next. With a part more than n-grams can differ, some part is the same for certain. Larger sets need fewer
+    parts: as the differing n-grams fall into parts by chance, UNTOUCHED parts are expected to stay the same, and the
+    probability that none does is below exp(-UNTOUCHED), less than that of a hash collision in a large corpus.
     """
 
     SPARE = 4
+    UNTOUCHED = 25
 
     def __init__(self, percent: int):
         self.percent = percent
@@ -62,16 +66,30 @@ class Parts:
         while bounds[-1] < 1 << 40:
             bounds.append(bounds[-1] * 100 // percent + 1)
         self.bounds = np.array(bounds)  # class k has the sizes from bounds[k] to bounds[k+1] - 1
+        self.parts_of: dict[int, tuple[int, int]] = {}
+
+    def parts(self, size_class: int) -> tuple[int, int]:
+        """The number of parts for a class of sizes, and how many of them may be empty."""
+        if size_class not in self.parts_of:
+            largest, smallest = int(self.bounds[size_class + 1]) - 1, int(self.bounds[max(0, size_class - 1)])
+            differing = (100 - self.percent) * 2 * largest // (100 + self.percent)
+            empty = (differing + 1) * math.exp(-smallest / (differing + 1))
+            spare = self.SPARE + math.ceil(1.5 * empty + 2 * math.sqrt(empty))
+            found = (differing + 1 + spare, spare) if differing else (1, 0)
+            common = smallest * self.percent / 100
+            for parts in range(max(1, differing // 20), found[0], max(1, differing // 200)):
+                if parts * math.exp(-differing / parts) * (1 - math.exp(-common / parts)) >= self.UNTOUCHED:
+                    found = (parts, parts)
+                    break
+            self.parts_of[size_class] = found
+        return self.parts_of[size_class]
 
     def keys(self, grams: np.ndarray) -> np.ndarray:
         own = int(np.searchsorted(self.bounds, len(grams), side="right")) - 1
         return np.concatenate([self._of_class(grams, own), self._of_class(grams, own + 1)])
 
     def _of_class(self, grams: np.ndarray, size_class: int) -> np.ndarray:
-        largest = int(self.bounds[size_class + 1]) - 1
-        differing = (100 - self.percent) * 2 * largest // (100 + self.percent)
-        spare = self.SPARE + differing // 32
-        parts = differing + 1 + spare if differing else 1
+        parts, spare = self.parts(size_class)
         spread = mixed(grams + MIX)
         part = (spread % np.uint64(parts)).astype(np.int64)
         sums = np.zeros(parts, np.uint64)
