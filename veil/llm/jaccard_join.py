@@ -228,23 +228,24 @@ def _extended(overlap: np.ndarray, grams: np.ndarray, holders: list[np.ndarray])
 def cluster_links(docs: DataFrame, clusters: DataFrame, n: int, percent: int, block_grams: int = 800_000) -> DataFrame:
     """Links (doc_id, other) within the clusters (node, component, n_shingles).
 
-    A cluster with more than `block_grams` n-grams is divided into blocks, and each pair of blocks is a group of its
-    own, so groups stay small however many documents a cluster has.
+    A cluster with more than `block_grams` n-grams is divided by size: similar sets have sizes of one class or of two
+    neighbouring ones, so a document meets those of its class and of the classes beside it only. Where that is still too
+    much, it is divided into blocks, and each pair of blocks is a group of its own. So groups stay small however many
+    documents a cluster has.
     """
-    blocks = clusters.groupBy("component").agg(F.ceil(F.sum("n_shingles") / block_grams).cast("int").alias("blocks"))
-    block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
+    size_class = F.floor(F.log("n_shingles") / math.log(100 / percent)).cast("int")
+    whole = clusters.groupBy("component").agg((F.sum("n_shingles") <= block_grams).alias("whole"))
+    lines = F.when(F.col("whole"), F.array(F.lit(-1))).otherwise(F.array(size_class, size_class + 1))
+    lined = clusters.join(whole, "component").select("node", "component", "n_shingles", F.explode(lines).alias("line"))
+    blocks = lined.groupBy("component", "line").agg(F.ceil(F.sum("n_shingles") / block_grams).cast("int").alias("blocks"))
+    keys = ["component", "line", "low", "high"]
     placed = (
-        clusters.join(blocks, "component")
-        .withColumn("block", block)
+        lined.join(blocks, ["component", "line"])
+        .withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select(
-            F.col("node").alias("doc_id"),
-            "component",
-            F.least("block", "partner").alias("low"),
-            F.greatest("block", "partner").alias("high"),
-        )
+        .withColumns({"doc_id": F.col("node"), "low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
+        .select("doc_id", *keys)
     )
-    keys = ["component", "low", "high"]
 
     def links(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for group in sorted_groups(frames, keys):
