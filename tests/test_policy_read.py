@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import os
+import shutil
+
 import pytest
 
 from tests.helpers import diff, duck, rows_of_spark, rows_of_sql
 from veil.operators import policy, policy_read as pr
+from veil.operators.grants import live_role_grants
 
 _CHOSEN = "chosen AS (\n  SELECT coalesce(min(principal) FILTER (WHERE mode = 'RBAC_ABAC' AND root = 'Engagement'), min(principal)) AS principal\n  FROM contexts\n)"
 
@@ -51,6 +55,8 @@ def test_summary_follows_the_policy_report(spark, folder):
         assert r.outcome == expected
         if expected == "error":
             assert r.error_class == report[table].error_class and r.visible_rows is None
+        elif not os.path.exists(f"{folder}/{table}.parquet"):
+            assert r.rows is None and r.visible_rows is None
         else:
             assert r.error_class is None and 0 <= r.visible_rows <= r.rows
 
@@ -87,3 +93,71 @@ def test_type_coercion_counts_failed_values(spark, folder):
         ).fetchall()[0][0]
         assert r.failed_values == n, (r.table_name, r.column_name)
         assert (r.conversion == "none") == (r.column_type == r.compared_as)
+
+
+@pytest.fixture(scope="module")
+def own_folder(spark, small, tmp_path_factory):
+    """The small tables with a made-up table and policies of its own, under which some rows are visible and some hidden."""
+    folder = str(tmp_path_factory.mktemp("policies"))
+    for name in ("tag_keys", "group_members", "role_grants", "org_units", "engagements"):
+        shutil.copyfile(f"{small}/{name}.parquet", f"{folder}/{name}.parquet")
+    live = live_role_grants(spark.read.parquet(f"{small}/role_grants.parquet")).agg({"grant_id": "min"}).first()[0]
+    claim = '{"tenant": 1, "user": "u1", "org": "o1", "mode": "ABAC", "root": "Part", "permissions": []}'
+    claims = spark.createDataFrame([("p1", claim, False)], "principal string, claim string, is_deleted boolean")
+    claims.selectExpr("*", "timestamp_ntz'2025-01-01 00:00:00' AS updated_at").write.parquet(f"{folder}/user_claims.parquet")
+    feed = spark.read.parquet(f"{small}/subject_grants.parquet")
+    granted = {"grant_id": str(live), "entity_id": "'7'", "subject_id": "'u1'", "subject_type": "'USER_ID'", "object_type": "'Part'",
+               "is_deleted": "false"}
+    columns = [f"CAST({granted.get(c, c)} AS {t}) AS {c}" for c, t in feed.dtypes]
+    feed.limit(1).selectExpr(*columns).write.parquet(f"{folder}/subject_grants.parquet")
+    parts = spark.createDataFrame([(5, "Part", 5.0), (7, "Part", 7.0), (9, "Part", 9.0)], "id long, kind string, size double")
+    tags, policies = [], []
+    everyone, no_tag = ["account users"], (None, None)
+
+    def add(table, function, args, declared, mechanism="TAG_POLICY", columns=("id", "kind", "size"), to=everyone):
+        parts.write.parquet(f"{folder}/{table}.parquet")
+        keys = {"id": ("entity_id", None), "kind": ("object_type", "Part"), "size": ("threshold", "LineItem")}
+        tags.extend((table, c, *keys[c]) for c in columns)
+        policies.append((len(policies) + 1, table, "TABLE", table, function, to, [], declared, mechanism, args))
+
+    by_id, as_part, anywhere = ("id", "entity_id", None, None), ("type", *no_tag, "Part"), ("org", *no_tag, "100")
+    add("literals", "row_filter", [by_id, as_part, anywhere], 3)
+    add("typed", "row_filter_typed", [by_id, ("type", "object_type", None, None), anywhere], 3)
+    add("thresholds", "threshold_filter", [("value", "threshold", "LineItem", None), as_part], 2)
+    add("natives", "size < 6", [], 0, "NATIVE")
+    add("short", "row_filter", [by_id, as_part], 3)
+    add("double", "row_filter", [by_id, as_part, anywhere], 3)
+    tags.append(("double", "size", "entity_id", None))
+    add("twice", "row_filter", [by_id, as_part, anywhere], 3)
+    policies.append((90, "second", "TABLE", "twice", "row_filter", everyone, [], 3, "TAG_POLICY", [by_id, as_part, anywhere]))
+    schema = spark.read.parquet(f"{small}/access_policies.parquet").schema
+    spark.createDataFrame(policies, schema).write.parquet(f"{folder}/access_policies.parquet")
+    spark.createDataFrame(tags, "table_name string, column_name string, tag_key string, tag_value string").write.parquet(
+        f"{folder}/column_tags.parquet"
+    )
+    return folder
+
+
+@pytest.mark.parametrize(
+    "table, visible", [("literals", [7]), ("typed", [7]), ("thresholds", [7, 9]), ("natives", [5])]
+)
+def test_governed_reads_hide_some_rows(spark, own_folder, table, visible):
+    assert sorted(r.id for r in pr.governed_table(spark, own_folder, table, "p1").collect()) == visible
+
+
+@pytest.mark.parametrize(
+    "table, error", [("short", "WRONG_ARGUMENT_COUNT"), ("double", "AMBIGUOUS_BINDING"), ("twice", "MULTIPLE_ROW_FILTERS")]
+)
+def test_each_policy_error_stops_the_read(spark, own_folder, table, error):
+    with pytest.raises(pr.PolicyReadError) as raised:
+        pr.governed_table(spark, own_folder, table, "p1").collect()
+    assert raised.value.error_class == error
+
+
+def test_a_schema_policy_is_never_skipped(spark, small):
+    """A table's own policy and the schema-wide one conflict, so the read fails instead of returning rows."""
+    with pytest.raises(pr.PolicyReadError):
+        pr.governed_table(spark, small, "customer")
+    summary = {r.table_name: r for r in pr.policy_read_summary(spark, small).collect()}
+    assert summary["customer"].visible_rows is None
+    assert "conversations" in summary

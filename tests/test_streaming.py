@@ -4,6 +4,7 @@ batching, replay or restart."""
 from __future__ import annotations
 
 import os
+import shutil
 import tempfile
 
 import pytest
@@ -60,7 +61,7 @@ def test_any_batches_any_order_and_replays(spark, odd):
     for i, p in enumerate(parts):
         for f in os.listdir(p):
             if f.endswith(".parquet"):
-                os.link(os.path.join(p, f), os.path.join(stream_dir, f"{i:02d}-{f}"))
+                shutil.copyfile(os.path.join(p, f), os.path.join(stream_dir, f"{i:02d}-{f}"))
     got = feeds.grant_change_stream_at(spark, stream_dir, files_per_batch=1)
     assert sorted(rows_of_spark(got), key=repr) == _expected(spark, odd)
 
@@ -76,7 +77,7 @@ def test_restart_resumes_without_loss_or_double_count(spark, odd):
         for i, p in enumerate(ps, start):
             for f in os.listdir(p):
                 if f.endswith(".parquet"):
-                    os.link(os.path.join(p, f), os.path.join(stream_dir, f"{i:02d}-{f}"))
+                    shutil.copyfile(os.path.join(p, f), os.path.join(stream_dir, f"{i:02d}-{f}"))
 
     deliver(parts[:2], 0)
     feeds.grant_change_stream_at(spark, stream_dir, run_id="restart", files_per_batch=1)
@@ -113,11 +114,11 @@ def _stage_source(odd: str, parts: list[str], into: str, start: int = 0) -> None
     feed_dir = os.path.join(into, "subject_grants.parquet")
     os.makedirs(feed_dir, exist_ok=True)
     if not os.path.exists(os.path.join(into, "role_grants.parquet")):
-        os.link(os.path.join(odd, "role_grants.parquet"), os.path.join(into, "role_grants.parquet"))
+        shutil.copyfile(os.path.join(odd, "role_grants.parquet"), os.path.join(into, "role_grants.parquet"))
     for i, p in enumerate(parts, start):
         for f in os.listdir(p):
             if f.endswith(".parquet"):
-                os.link(os.path.join(p, f), os.path.join(feed_dir, f"{i:02d}-{f}"))
+                shutil.copyfile(os.path.join(p, f), os.path.join(feed_dir, f"{i:02d}-{f}"))
 
 
 def _expected_counts(odd: str):
@@ -157,7 +158,7 @@ def test_snapshot_plus_later_batches_give_the_current_state(spark, odd):
         for i, p in enumerate(ps, start):
             for f in os.listdir(p):
                 if f.endswith(".parquet"):
-                    os.link(os.path.join(p, f), os.path.join(stream_dir, f"{i:02d}-{f}"))
+                    shutil.copyfile(os.path.join(p, f), os.path.join(stream_dir, f"{i:02d}-{f}"))
 
     deliver(parts[:2], 0)
     feeds.grant_change_stream_at(spark, stream_dir, run_id="snap", files_per_batch=1, compact=True)

@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 
 from veil.operators.contexts import context_for, contexts_of, default_principal
 from veil.operators.grants import USER, live_role_grants
-from veil.operators.policy import bind
+from veil.operators.policy import PolicyRegistry, exempt_from_schema_policies
+from veil.operators.policy_read import governed_table
 from veil.operators.registry import mapped_records
-from veil.operators.visibility import AccessData, typed_records, visible_records
+from veil.operators.visibility import AccessData, Governed, typed_records, visible_records
 from veil.sources.store import new_run_dir, write_and_reread
 from veil.sources.tables import Source
 
@@ -44,16 +45,21 @@ def onboard_table(
     (entity id, object type, org) are added for it, plus a TABLE policy with
     the row-filter arguments bound through those tags, and a seed grant. The
     seed gives the principal a live grant on the first record of its root
-    type. The read then binds the policy's arguments to the new table's
-    columns and applies the row filter. The result is the principal's visible
-    records, with ``seeded`` marking the seed entity.
+    type. The principal is exempt from the schema-wide policies, which would
+    make the read fail. The read then goes through the new policy like any
+    governed read. The result is the principal's visible records, with
+    ``seeded`` marking the seed entity.
     """
     s = Source(spark, source)
     run = new_run_dir(spark, "onboard_table", run_id)
     tags, policies = s.table("column_tags"), s.table("access_policies")
 
+    contexts = contexts_of(s.table("user_claims"))
+    who = principal if principal is not None else default_principal(contexts)
+    ctx = context_for(contexts, who) if who is not None else None
+    root = ctx.root if ctx is not None and ctx.root is not None else "Engagement"
     new_tags = spark.createDataFrame(
-        [(table, "entity_id", "entity_id", None), (table, "entity_type", "object_type", None), (table, "org_id", "org_id", None)],
+        [(table, "entity_id", "entity_id", None), (table, "entity_type", "object_type", root), (table, "org_id", "org_id", None)],
         "table_name string, column_name string, tag_key string, tag_value string",
     )
     tags_all = tags.unionByName(write_and_reread(new_tags, f"{run}/column_tags"))
@@ -68,10 +74,6 @@ def onboard_table(
     )
     policies_all = policies.unionByName(write_and_reread(new_policy, f"{run}/access_policies"), allowMissingColumns=True)
 
-    contexts = contexts_of(s.table("user_claims"))
-    who = principal if principal is not None else default_principal(contexts)
-    ctx = context_for(contexts, who) if who is not None else None
-    root = ctx.root if ctx is not None and ctx.root is not None else "Engagement"
     records = mapped_records(s.table("engagements"))
     seed_entity = records.filter(F.col("object_type") == root).agg(F.min("entity_id")).first()[0]
     live = live_role_grants(s.table("role_grants")).join(
@@ -91,21 +93,15 @@ def onboard_table(
               else F.lit(FIXTURE_TIME).cast("timestamp_ntz").alias(c) for c in feed.columns]
         )
     seed = write_and_reread(seed.select(*feed.columns), f"{run}/seed_grants")
-    meta = AccessData(feed.unionByName(seed), s.table("role_grants"), s.table("group_members"), s.table("org_units"))
-
-    # the new policy's arguments, bound on the new table through its tags
-    bound = bind(policies_all.filter(F.col("policy_id") == next_id), tags_all, s.table("tag_keys")).filter(
-        F.col("table_name") == table
+    governed = Governed(spark, source, who)
+    governed.meta = AccessData(
+        feed.unionByName(seed), s.table("role_grants"), s.table("group_members"), s.table("org_units")
     )
-    column_of = {r.alias: r.column_name for r in bound.select("alias", "column_name").collect()}
-    view = s.table("engagements").select(
-        F.col(column_of.get("id", "entity_id")).alias("entity_id"),
-        F.col(column_of.get("type", "entity_type")).alias("entity_type"),
-        F.col(column_of.get("org", "org_id")).alias("org_id"),
-        "name",
+    registry = PolicyRegistry(spark, source, who, exempt_from_schema_policies(policies_all, who), tags_all)
+    visible = governed_table(
+        spark, source, table, registry=registry, data=s.table("engagements"), governed=governed
     )
-    visible = visible_records(typed_records(view), ctx, meta)
-    return visible.select(
+    return typed_records(visible).select(
         "entity_id", "object_type", "org_id", "name", (F.col("entity_id") == F.lit(seed_entity)).alias("seeded")
     )
 

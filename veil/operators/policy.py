@@ -167,13 +167,23 @@ def conflicts(coverage: DataFrame, applicable: DataFrame) -> DataFrame:
 
 
 class PolicyRegistry:
-    """The policy registries of a table folder, with the principal a report is made for."""
+    """The policy registries of a table folder, with the principal a report is made for.
 
-    def __init__(self, spark: SparkSession, source: str, principal: str | None = None):
+    ``policies`` and ``tags`` take the place of the stored tables, for example to try a change before it is applied.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        source: str,
+        principal: str | None = None,
+        policies: DataFrame | None = None,
+        tags: DataFrame | None = None,
+    ):
         s = Source(spark, source)
         self.source = s
-        self.policies = s.table("access_policies")
-        self.tags = s.table("column_tags")
+        self.policies = s.table("access_policies") if policies is None else policies
+        self.tags = s.table("column_tags") if tags is None else tags
         self.keys = s.table("tag_keys")
         self.members = s.table("group_members")
         self.claims = s.table("user_claims")
@@ -193,6 +203,14 @@ class PolicyRegistry:
         return principal_scope(self.policies, one, self.members)
 
 
+def exempt_from_schema_policies(policies: DataFrame, principal: str | None) -> DataFrame:
+    """``policies`` with the principal among the exceptions of every schema-wide policy."""
+    exempt = F.array_append(F.coalesce("except_principals", F.array().cast("array<string>")), F.lit(principal))
+    return policies.withColumn(
+        "except_principals", F.when(F.col("scope_kind") == "SCHEMA", exempt).otherwise(F.col("except_principals"))
+    )
+
+
 # ---- jobs over a table folder -------------------------------------------------------------
 
 
@@ -245,7 +263,11 @@ def policy_conflict_check(spark: SparkSession, source: str, principal: str | Non
 
 def effective_policy_report(spark: SparkSession, source: str, principal: str | None = None) -> DataFrame:
     """Per governed table: the single policy filtering it for the principal, none, or the error a read raises."""
-    r = PolicyRegistry(spark, source, principal)
+    return effective_policies(PolicyRegistry(spark, source, principal))
+
+
+def effective_policies(r: PolicyRegistry) -> DataFrame:
+    """``effective_policy_report`` for the policies, tags and principal of a registry."""
     coverage = scope_expand(r.policies, r.tags)
     applicable = r.applicable().select("policy_id")
     tables = coverage.select("table_name").distinct()

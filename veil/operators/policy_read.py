@@ -17,18 +17,19 @@ which column or literal each argument binds to.  The data is then read once:
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from veil.functions.types import object_type
 from veil.operators.access_sql import with_access
 from veil.operators.policy import (
-    AMBIGUOUS_BINDING,
     NATIVE,
-    WRONG_ARGUMENT_COUNT,
     PolicyRegistry,
     bind,
-    effective_policy_report,
+    effective_policies,
+    exempt_from_schema_policies,
 )
 from veil.operators.visibility import Governed, flag_branches, grant_rows_reaching
 from veil.sources.tables import Source
@@ -46,36 +47,26 @@ class PolicyReadError(RuntimeError):
         self.error_class = error_class
 
 
-def policy_report(spark: SparkSession, source: str, principal: str | None = None) -> dict:
-    """The effective-policy report as a dict by table name (one row per governed table)."""
-    return {r.table_name: r for r in effective_policy_report(spark, source, principal).collect()}
-
-
-def resolve(
-    spark: SparkSession, source: str, table: str, principal: str | None = None, report: dict | None = None
-) -> dict:
-    """The governing policy of ``table`` for the principal: outcome, policy row and argument bindings.
+def resolve(registry: PolicyRegistry, table: str, report: dict | None = None) -> dict:
+    """The governing policy of ``table`` for the registry's principal: outcome, policy row and argument bindings.
 
     Everything read here is one row per table, policy or argument; pass
     ``report`` (from ``policy_report``) to resolve many tables from one report.
     """
-    if report is None:
-        report = policy_report(spark, source, principal)
-    report = [report[table]] if table in report else []
-    if not report:
-        return {"outcome": "open", "policy": None, "bindings": {}}
-    row = report[0]
-    if row.outcome == "error":
+    row = (policy_report(registry) if report is None else report).get(table)
+    if row is not None and row.outcome == "error":
         return {"outcome": "error", "error_class": row.error_class, "policy": None, "bindings": {}}
-    if row.outcome == "open" or row.policy_id is None:
+    if row is None or row.outcome == "open" or row.policy_id is None:
         return {"outcome": "open", "policy": None, "bindings": {}}
-    r = PolicyRegistry(spark, source, principal)
-    policy = r.policies.filter(F.col("policy_id") == row.policy_id).collect()[0]
-    bound = bind(r.policies.filter(F.col("policy_id") == row.policy_id), r.tags, r.keys).filter(
-        F.col("table_name") == table
-    )
+    governing = registry.policies.filter(F.col("policy_id") == row.policy_id)
+    bound = bind(governing, registry.tags, registry.keys).filter(F.col("table_name") == table)
     bindings = {b.alias: (b.column_name, b.literal) for b in bound.select("alias", "column_name", "literal").collect()}
-    return {"outcome": "filtered", "policy": policy, "bindings": bindings}
+    return {"outcome": "filtered", "policy": governing.collect()[0], "bindings": bindings}
+
+
+def policy_report(registry: PolicyRegistry) -> dict:
+    """The effective-policy report as a dict by table name (one row per governed table)."""
+    return {r.table_name: r for r in effective_policies(registry).collect()}
 
 
 def _arg(bindings: dict, alias: str) -> Column:
@@ -85,12 +76,10 @@ def _arg(bindings: dict, alias: str) -> Column:
     return F.lit(literal).cast("string")
 
 
-def apply_policy(spark: SparkSession, source: str, table: str, policy, bindings: dict, principal: str | None) -> DataFrame:
-    """Rows of ``table`` passing ``policy`` (a policy row) with its argument ``bindings``; columns unchanged."""
-    data = Source(spark, source).table(table)
+def apply_policy(data: DataFrame, policy, bindings: dict, g: Governed) -> DataFrame:
+    """Rows of ``data`` passing ``policy`` (a policy row) with its argument ``bindings``; columns unchanged."""
     if policy.mechanism == NATIVE:
         return data.filter(F.expr(policy.function_name))
-    g = Governed(spark, source, principal)
     cols = data.columns
     wrapped = data.select(F.struct(*[F.col(f"`{c}`") for c in cols]).alias(_ORIGINAL), *[F.col(f"`{c}`") for c in cols])
     raw_type = _arg(bindings, "type")
@@ -107,50 +96,39 @@ def apply_policy(spark: SparkSession, source: str, table: str, policy, bindings:
 
 
 def governed_table(
-    spark: SparkSession, source: str, table: str, principal: str | None = None, report: dict | None = None
+    spark: SparkSession,
+    source: str,
+    table: str,
+    principal: str | None = None,
+    report: dict | None = None,
+    registry: PolicyRegistry | None = None,
+    data: DataFrame | None = None,
+    governed: Governed | None = None,
 ) -> DataFrame:
     """Rows of ``table`` that the principal may see under its governing policy; columns unchanged.
 
-    Raises ``PolicyReadError`` when the policies make the read fail.
+    Raises ``PolicyReadError`` when the policies make the read fail.  ``registry`` holds other policies or tags than the
+    stored ones, ``data`` the table's rows if they aren't in the folder, and ``governed`` other access metadata.
     """
-    plan = resolve(spark, source, table, principal, report)
+    if registry is None:
+        registry = PolicyRegistry(spark, source, principal)
+    plan = resolve(registry, table, report)
     if plan["outcome"] == "error":
         raise PolicyReadError(table, plan["error_class"])
+    data = Source(spark, source).table(table) if data is None else data
     if plan["outcome"] == "open":
-        return Source(spark, source).table(table)
-    return apply_policy(spark, source, table, plan["policy"], plan["bindings"], principal)
+        return data
+    return apply_policy(data, plan["policy"], plan["bindings"], governed or Governed(spark, source, registry.principal))
 
 
-def own_policy_read(spark: SparkSession, source: str, table: str, principal: str | None = None) -> tuple[DataFrame, dict]:
-    """Read ``table`` under its own TABLE-scope tag policy (the smallest id applying to the principal).
+def without_schema_policies(spark: SparkSession, source: str, principal: str | None = None) -> PolicyRegistry:
+    """The stored policies, changed so that the principal is exempt from the schema-wide ones.
 
-    Schema-wide defaults are left out.  The policy's own errors still apply:
-    an argument binding two columns or a wrong argument count raises, and an
-    argument binding nothing leaves the table open.  Returns the rows and the
-    argument bindings.
+    A table's own policy and a schema-wide one don't go together: a principal under both can't read the table.
     """
-    r = PolicyRegistry(spark, source, principal)
-    own = r.policies.filter((F.col("scope_kind") == "TABLE") & (F.col("scope_name") == table))
-    applicable = own.join(r.applicable().select("policy_id"), "policy_id", "left_semi")
-    first = applicable.agg(F.min("policy_id")).first()[0]
-    data = Source(spark, source).table(table)
-    if first is None:
-        return data, {}
-    policy = r.policies.filter(F.col("policy_id") == first).collect()[0]
-    if policy.mechanism == NATIVE:
-        return apply_policy(spark, source, table, policy, {}, principal), {}
-    if policy.declared_params is not None and len(policy.args or []) != policy.declared_params:
-        raise PolicyReadError(table, WRONG_ARGUMENT_COUNT)
-    bound = bind(r.policies.filter(F.col("policy_id") == first), r.tags, r.keys).filter(F.col("table_name") == table)
-    per_alias: dict = {}
-    for b in bound.select("alias", "column_name", "literal").collect():
-        per_alias.setdefault(b.alias, []).append((b.column_name, b.literal))
-    if any(len(v) > 1 for v in per_alias.values()):
-        raise PolicyReadError(table, AMBIGUOUS_BINDING)
-    bindings = {k: v[0] for k, v in per_alias.items()}
-    if len(bindings) < len(policy.args or []):
-        return data, bindings
-    return apply_policy(spark, source, table, policy, bindings, principal), bindings
+    stored = PolicyRegistry(spark, source, principal)
+    changed = exempt_from_schema_policies(stored.policies, stored.principal)
+    return PolicyRegistry(spark, source, stored.principal, policies=changed)
 
 
 def _threshold(wrapped: DataFrame, g: Governed, value: Column, type_value: Column) -> DataFrame:
@@ -170,27 +148,24 @@ def _threshold(wrapped: DataFrame, g: Governed, value: Column, type_value: Colum
     return keyed.join(thresholds, "__t").filter(F.col("__value") >= F.col("__threshold"))
 
 
-# Tables whose reads are reported by ``policy_read_summary``.
-GOVERNED_TABLES = ("engagements", "customer", "orders", "part", "supplier", "events", "lineitem", "nation", "region")
-
-
 def policy_read_summary(spark: SparkSession, source: str, principal: str | None = None) -> DataFrame:
-    """For each governed table: the outcome of reading it as the principal, the policy used, and row counts."""
+    """For each table that a policy covers: the outcome of reading it as the principal, the policy used, and row counts.
+
+    A covered table that isn't in the folder has no counts.
+    """
     s = Source(spark, source)
-    report = policy_report(spark, source, principal)
+    registry = PolicyRegistry(spark, source, principal)
+    report = policy_report(registry)
     rows = []
-    for table in GOVERNED_TABLES:
-        if not s.has(table):
-            continue
-        total = s.table(table).agg(F.count(F.lit(1))).first()[0]
-        plan = resolve(spark, source, table, principal, report)
-        try:
-            seen = governed_table(spark, source, table, principal, report).agg(F.count(F.lit(1))).first()[0]
-            error = None
-        except PolicyReadError as exc:
-            seen, error = None, exc.error_class
-        policy = plan["policy"].policy_id if plan.get("policy") is not None else None
-        rows.append((table, plan["outcome"], policy, error, total, seen))
+    for table in sorted(report):
+        plan = resolve(registry, table, report)
+        policy = plan["policy"].policy_id if plan["policy"] is not None else None
+        total = seen = None
+        if s.has(table):
+            total = s.table(table).count()
+            if plan["outcome"] != "error":
+                seen = governed_table(spark, source, table, report=report, registry=registry).count()
+        rows.append((table, plan["outcome"], policy, plan.get("error_class"), total, seen))
     return spark.createDataFrame(
         rows, "table_name string, outcome string, policy_id bigint, error_class string, rows bigint, visible_rows bigint"
     )
@@ -201,23 +176,29 @@ UNION_TABLES = ("customer", "orders", "supplier")
 
 
 def governed_union(spark: SparkSession, source: str, principal: str | None = None) -> DataFrame:
-    """UNION ALL of several tables read under their own policies, projected to (table, id, type, org)."""
-    out = None
+    """UNION ALL of several tables read under their own policies, projected to (table, id, type, org).
+
+    The principal is exempt from the schema-wide policies, which would make these reads fail.
+    """
+    registry = without_schema_policies(spark, source, principal)
+    report = policy_report(registry)
+    parts = []
     for table in UNION_TABLES:
-        rows, b = own_policy_read(spark, source, table, principal)
-        part = rows.select(
-            F.lit(table).alias("table_name"),
-            _arg(b, "id").alias("entity_id"),
-            _arg(b, "type").alias("object_type"),
-            _arg(b, "org").alias("org_id"),
+        bindings = resolve(registry, table, report)["bindings"]
+        parts.append(
+            governed_table(spark, source, table, report=report, registry=registry).select(
+                F.lit(table).alias("table_name"),
+                _arg(bindings, "id").alias("entity_id"),
+                _arg(bindings, "type").alias("object_type"),
+                _arg(bindings, "org").alias("org_id"),
+            )
         )
-        out = part if out is None else out.unionByName(part)
-    return out
+    return reduce(DataFrame.unionByName, parts)
 
 
 def governed_big_scan(spark: SparkSession, source: str, principal: str | None = None) -> DataFrame:
-    """The line items a principal may see under that table's own threshold policy."""
-    return own_policy_read(spark, source, "lineitem", principal)[0]
+    """The line items a principal may see under that table's threshold policy, exempt from the schema-wide policies."""
+    return governed_table(spark, source, "lineitem", registry=without_schema_policies(spark, source, principal))
 
 
 # Reference SQL (DuckDB): the row filter of the default principal over a table's bound columns.
