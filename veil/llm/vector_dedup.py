@@ -144,7 +144,7 @@ def link_vectors(
         .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
         .drop("partner", "blocks")
-        .repartition(*keys)
+        .repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), *keys)  # a few rows take much work
         .sortWithinPartitions(*keys)
     )
 

@@ -177,7 +177,8 @@ def read_archives(directory: DataFrame) -> DataFrame:
                 yield pd.DataFrame(rows, columns=PAGE_COLUMNS).astype({"refers_to": "Int64", "digest_matches": "boolean"})
         reader.close()
 
-    blocks = directory.select("file", "offset", "length").repartition(F.col("file"), F.col("offset"))
+    # Blocks are a few rows that stand for much reading, so their number of tasks is set here and not by their size.
+    blocks = directory.select("file", "offset", "length").repartition(max(1, directory.count() // 4), "file", "offset")
     return blocks.mapInPandas(read, PAGE)
 
 
