@@ -120,7 +120,7 @@ def fit_scorer(docs: DataFrame, sample_rows: int = 4_000) -> np.ndarray | None:
     def vote(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             cast = ["".join(map(str, votes(measure(t)[0]))) for t in frame["text"] if not is_blank(t)]
-            yield pd.DataFrame({"votes": cast})
+            yield pd.DataFrame({"votes": pd.Series(cast, dtype=object)})
 
     patterns = docs.select("text").mapInPandas(vote, "votes string").groupBy("votes").count().toPandas()
     if patterns.empty:
@@ -132,7 +132,8 @@ def fit_scorer(docs: DataFrame, sample_rows: int = 4_000) -> np.ndarray | None:
         for frame in frames:
             measured = [measure(t) for t in frame["text"] if not is_blank(t)]
             junk = [likelihood["".join(map(str, votes(m)))] for m, _ in measured]
-            yield pd.DataFrame({"features": [f.astype("<f4").tobytes() for _, f in measured], "junk": junk})
+            features = pd.Series([f.astype("<f4").tobytes() for _, f in measured], dtype=object)
+            yield pd.DataFrame({"features": features, "junk": np.array(junk, float)})
 
     # The order is a hash, so the sample is the same in every run; its features come to the driver, not its texts.
     first = docs.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows)
