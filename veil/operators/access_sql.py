@@ -57,8 +57,7 @@ recs AS (
   FROM engagements
 ),
 chosen AS (
-  SELECT coalesce(min(principal) FILTER (WHERE mode = 'RBAC_ABAC' AND root = 'Engagement'), min(principal)) AS principal
-  FROM contexts
+  <principal>
 ),
 ctx AS (SELECT c.* FROM contexts c JOIN chosen USING (principal)),
 ugroups AS (SELECT DISTINCT m.group_id FROM members m, ctx WHERE m.member_id = ctx."user"),
@@ -99,7 +98,11 @@ visible AS (
 """
 
 
-def with_access(select: str, extra_ctes: str = "") -> str:
-    """Compose a reference query over the access CTEs."""
+DEFAULT_PRINCIPAL = """SELECT coalesce(min(principal) FILTER (WHERE mode = 'RBAC_ABAC' AND root = 'Engagement'), min(principal)) AS principal
+  FROM contexts"""
+
+
+def with_access(select: str, extra_ctes: str = "", principal: str = DEFAULT_PRINCIPAL) -> str:
+    """Compose a reference query over the access CTEs, for the principal that the query ``principal`` chooses."""
     more = f",\n{extra_ctes}" if extra_ctes.strip() else ""
-    return f"WITH RECURSIVE {ACCESS_CTES}{more}\n{select}"
+    return f"WITH RECURSIVE {ACCESS_CTES.replace('<principal>', principal)}{more}\n{select}"

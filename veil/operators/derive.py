@@ -14,7 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from veil.functions.types import ADVANCED_VIEW, BASIC_VIEW, OBJECT_TYPES, plural_lower
+from veil.operators.access_sql import with_access
+from veil.operators.contexts import contexts_of
 from veil.operators.grants import GROUP, USER, live_grant_rows, live_memberships, permission_expand_of
+from veil.operators.policy import OK, validate_tags
 from veil.plans.skew import salted_join
 from veil.sources.tables import Source
 
@@ -23,9 +26,16 @@ FIELD_NAMES = [plural_lower(t) + s for t in OBJECT_TYPES for s in (BASIC_VIEW, A
 VIEW_NAMES = [plural_lower(t) + ".view" for t in OBJECT_TYPES]
 
 
-def held_names(s: Source, names: list[str]) -> DataFrame:
-    """Distinct (principal, name) for the given names held by each principal with a claim."""
-    perms = permission_expand_of(s.table("grant_perms")).filter(F.col("satisfied_name").isin(names))
+def held_names(s: Source, names: list[str] | DataFrame) -> DataFrame:
+    """Distinct (principal, name) for the given names held by each principal with a claim.
+
+    ``names`` is a list, or a table with the names in its column ``satisfied_name``.
+    """
+    perms = permission_expand_of(s.table("grant_perms"))
+    if isinstance(names, DataFrame):
+        perms = perms.join(names, "satisfied_name", "left_semi")
+    else:
+        perms = perms.filter(F.col("satisfied_name").isin(names))
     live = live_grant_rows(s.table("subject_grants"), s.table("role_grants")).select("grant_id", "subject_type", "subject_id")
     granted = live.join(perms, "grant_id").select("subject_type", "subject_id", F.col("satisfied_name").alias("name")).distinct()
     direct = granted.filter(F.col("subject_type") == USER).select(F.col("subject_id").alias("principal"), "name")
@@ -77,6 +87,34 @@ def derive_permissions(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def columns_to_mask(spark: SparkSession, source: str, table: str = "engagements", tag: str = "sensitivity") -> DataFrame:
+    """Per principal with a context and column of ``table`` that carries a valid ``tag``: the field permission its value
+    asks for, and whether the column must be masked because the principal doesn't hold it on any record."""
+    s = Source(spark, source)
+    tagged = validate_tags(s.table("column_tags"), s.table("tag_keys")).filter(
+        (F.col("table_name") == table) & (F.col("tag_key") == tag) & (F.col("status") == OK)
+    )
+    # One row, as long as the table has tagged columns.
+    columns = tagged.agg(F.collect_set(F.struct("column_name", "tag_value")).alias("tagged")).first()["tagged"]
+    if not columns:
+        columns = F.array().cast("array<struct<column_name:string,tag_value:string>>")
+    else:
+        columns = F.array(*[F.struct(F.lit(c).cast("string").alias("column_name"), F.lit(v).cast("string").alias("tag_value"))
+                            for c, v in columns])
+    asked = (
+        contexts_of(s.table("user_claims"))
+        .select("principal", "root", "mode", F.explode(columns).alias("tagged"))
+        .select("principal", "root", "mode", "tagged.*")
+        .withColumn("permission", F.concat(F.lower("root"), F.lit("s.fields."), "tag_value", F.lit(".view")))
+    )
+    names = asked.select(F.col("permission").alias("satisfied_name")).distinct()
+    held = held_names(s, names).select("principal", F.col("name").alias("permission"), F.lit(True).alias("held"))
+    open_to_all = F.col("root").isNull() | F.coalesce(F.col("mode") == "DISABLE", F.lit(False))
+    return asked.join(held, ["principal", "permission"], "left").select(
+        "principal", "column_name", "tag_value", "permission", (~open_to_all & F.col("held").isNull()).alias("masked")
+    )
+
+
 _HELD_SQL = """
 WITH live AS (
   SELECT s.grant_id, s.subject_type, s.subject_id FROM subject_grants s
@@ -109,3 +147,17 @@ SELECT g.principal, g.root,
             WHERE h.principal = g.principal AND r.root <> g.root), []) AS permissions
 FROM grid g
 """
+
+COLUMNS_TO_MASK_SQL = with_access(
+    """
+SELECT c.principal, t.column_name, t.tag_value, lower(c.root) || 's.fields.' || t.tag_value || '.view' AS permission,
+  c.root IS NOT NULL AND coalesce(c.mode, '') <> 'DISABLE' AND NOT EXISTS (
+    SELECT 1 FROM held h WHERE h.principal = c.principal
+      AND h.name = lower(c.root) || 's.fields.' || t.tag_value || '.view') AS masked
+FROM contexts c, (
+  SELECT DISTINCT column_name, tag_value FROM column_tags JOIN tag_keys USING (tag_key)
+  WHERE table_name = 'engagements' AND tag_key = 'sensitivity'
+    AND (allowed_values IS NULL OR list_contains(allowed_values, tag_value))) t
+""",
+    _HELD_SQL.strip().removeprefix("WITH ").replace("live AS", "live_held AS").replace("FROM live l", "FROM live_held l"),
+)

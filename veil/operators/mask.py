@@ -79,7 +79,7 @@ def masked_projection(spark: SparkSession, source: str, principal: str | None =
     )
 
 
-_MASK_CTES = """
+MASK_CTES = """
 held AS (
   SELECT DISTINCT g.entity_id, g.object_type, p.satisfied_name FROM reach_rows g JOIN (
     SELECT grant_id, perm_name AS satisfied_name FROM grant_perms WHERE is_deleted = false
@@ -98,7 +98,7 @@ projection AS (
   SELECT m.*, (SELECT mode FROM ctx) = 'DISABLE' AS dis FROM masks m
 ),
 shown AS (
-  SELECT entity_id, status, assigned_users,
+  SELECT entity_id, object_type, org_id, status, created_at, assigned_users, responses,
     CASE WHEN basic_masked AND NOT coalesce(dis, false) THEN NULL ELSE name END AS name_value,
     basic_masked AND NOT coalesce(dis, false) AS name_masked,
     CASE WHEN adv_masked AND NOT coalesce(dis, false) THEN NULL ELSE risk_score END AS risk_value,
@@ -112,9 +112,9 @@ shown AS (
 SHOULD_MASK_SQL = with_access(
     "SELECT entity_id, object_type, lower(object_type) || 's.fields.advanced.view' AS permission, adv_masked AS masked "
     "FROM masks",
-    _MASK_CTES,
+    MASK_CTES,
 )
 MASKED_PROJECTION_SQL = with_access(
     "SELECT entity_id, name_value, name_masked, risk_value, risk_masked, shown_name, shown_risk FROM shown",
-    _MASK_CTES,
+    MASK_CTES,
 )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from veil.functions.arrays import count_matching, map_value, sorted_distinct_non_null
 from veil.functions.timewin import last_n_days_bounds
 from veil.operators.access_sql import with_access
-from veil.operators.mask import _MASK_CTES, masked_projection_of
+from veil.operators.mask import MASK_CTES, masked_projection_of
 from veil.operators.visibility import Governed
 from veil.sources.tables import Source
 
@@ -112,7 +112,7 @@ SELECT entity_id, shown_name, risk_value,
 FROM shown WHERE status IN ('Open', 'In Progress', 'Under Review') AND risk_value IS NOT NULL
 ORDER BY risk_value DESC, entity_id ASC LIMIT 25 OFFSET 5
 """,
-    _MASK_CTES,
+    MASK_CTES,
 )
 COALESCE_ASSIGNEES_SQL = """
 SELECT entity_id, a AS assignees, CAST(len(a) AS INTEGER) AS n_assignees FROM (
