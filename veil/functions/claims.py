@@ -30,9 +30,20 @@ def _json_type(v: Column) -> Column:
     return F.schema_of_variant(v)
 
 
+def _whole_json(claim: Column) -> Column:
+    """The claim as a VARIANT, NULL unless all of its text is one JSON value.
+
+    The parser stops after the first value and ignores what follows. Text that can stand both in a list and in an object
+    can't be more than one value.
+    """
+    listed = F.try_parse_json(F.concat(F.lit("["), claim, F.lit("]")))
+    named = F.try_parse_json(F.concat(F.lit('{"claim":'), claim, F.lit("}")))
+    return F.when(listed.isNotNull() & named.isNotNull(), F.try_parse_json(claim))
+
+
 def parse_claim(claim: Column) -> Column:
     """Claim text -> struct<tenant, user, org, mode, root, permissions>."""
-    doc = F.try_parse_json(claim)
+    doc = _whole_json(claim)
     is_object = F.coalesce(F.startswith(_json_type(doc), F.lit("OBJECT")), F.lit(False))
     obj = F.when(is_object, doc)
 
@@ -45,14 +56,14 @@ def parse_claim(claim: Column) -> Column:
         fields[name] = F.when(_json_type(v) == "STRING", F.try_variant_get(v, "$", "string"))
     perms_v = _field(obj, "permissions")
     fields["permissions"] = F.when(
-        F.startswith(_json_type(perms_v), F.lit("ARRAY")), F.try_variant_get(perms_v, "$", "array<string>")
+        _json_type(perms_v).isin("ARRAY<STRING>", "ARRAY<VOID>"), F.try_variant_get(perms_v, "$", "array<string>")
     )
     return F.struct(*[fields[k].alias(k) for k in ("tenant", "user", "org", "mode", "root", "permissions")])
 
 
 def claim_problem(claim: Column) -> Column:
     """Why a claim does not parse, or NULL when it is a JSON object."""
-    doc = F.try_parse_json(claim)
+    doc = _whole_json(claim)
     return (
         F.when(claim.isNull(), F.lit(REASON_NULL))
         .when(F.trim(claim) == "", F.lit(REASON_EMPTY))

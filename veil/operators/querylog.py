@@ -36,12 +36,18 @@ _NOT_ALIAS = (
 _CTE = r"(?i)(?:\bWITH\s+|,\s*)(\w+)\s+AS\s*\("
 
 # Predicate forms; groups: alias, column, literal (or literal list).
-_EQ_PLAIN = r"(?:(\w+)\.)?(\w+)\s*=\s*'([^']*)'"
-_EQ_WRAPPED = r"(?i)\b(?:upper|ucase)\s*\(\s*(?:(\w+)\.)?(\w+)\s*\)\s*=\s*'([^']*)'"
-_IN_PLAIN = r"(?i)(?:(\w+)\.)?(\w+)\s+IN\s*\(([^)]*)\)"
-_IN_WRAPPED = r"(?i)\b(?:upper|ucase)\s*\(\s*(?:(\w+)\.)?(\w+)\s*\)\s+IN\s*\(([^)]*)\)"
-_LOCATE = r"(?i)\bLOCATE\s*\(\s*'([^']*)'\s*,\s*COALESCE\s*\(\s*(?:(\w+)\.)?(\w+)\s*,\s*''\s*\)\s*,\s*1\s*\)\s*>=\s*1"
-_QUOTED_LITERAL = r"'([^']*)'"
+# A literal is quoted text in which a quote is written twice.
+_LITERAL = r"[^']*(?:''[^']*)*"
+_LITERALS = rf"'{_LITERAL}'(?:\s*,\s*'{_LITERAL}')*"
+_EQ_PLAIN = rf"(?:(\w+)\.)?(\w+)\s*=\s*'({_LITERAL})'"
+_EQ_WRAPPED = rf"(?i)\b(?:upper|ucase)\s*\(\s*(?:(\w+)\.)?(\w+)\s*\)\s*=\s*'({_LITERAL})'"
+_IN_PLAIN = rf"(?i)\b(?:(\w+)\.)?(?!NOT\s)(\w+)\s+IN\s*\(\s*({_LITERALS})\s*\)"
+_IN_WRAPPED = rf"(?i)\b(?:upper|ucase)\s*\(\s*(?:(\w+)\.)?(\w+)\s*\)\s+IN\s*\(\s*({_LITERALS})\s*\)"
+_LOCATE = (
+    rf"(?i)\bLOCATE\s*\(\s*'({_LITERAL})'\s*,"
+    r"\s*COALESCE\s*\(\s*(?:(\w+)\.)?(\w+)\s*,\s*''\s*\)\s*,\s*1\s*\)\s*>=\s*1"
+)
+_QUOTED_LITERAL = rf"'({_LITERAL})'"
 
 # A double-quoted identifier: no quote, blank or newline inside.
 _DQ_IDENT = "\"([^\"'`\\s]+)\""
@@ -173,9 +179,10 @@ def _matches(text: Column, pattern: str, op: str, wrapped: bool, literal_group:
         lambda m: F.struct(
             F.lower(m["alias"]).alias("alias"),
             m["column"].alias("column"),
-            (F.regexp_extract_all(m["lit"], F.lit(_QUOTED_LITERAL), 1) if in_list else F.array(m["lit"])).alias(
-                "literals"
-            ),
+            F.transform(
+                F.regexp_extract_all(m["lit"], F.lit(_QUOTED_LITERAL), 1) if in_list else F.array(m["lit"]),
+                lambda text: F.replace(text, F.lit("''"), F.lit("'")),
+            ).alias("literals"),
             F.lit(wrapped).alias("wrapped"),
             F.lit(op).alias("op"),
         ),

@@ -95,7 +95,11 @@ def grant_activity_by_grain(spark: SparkSession, source: str, grain: str = "day"
     if grain not in ("day", "hour"):
         raise ValueError("grain must be 'day' or 'hour'")
     sg = Source(spark, source).table("subject_grants")
-    return sg.groupBy("object_type", F.date_trunc(grain, "event_time").cast("timestamp_ntz").alias("bucket")).agg(
+    # Built from its parts: truncating would pass through the session's time zone and move times that it skips.
+    t = F.col("event_time")
+    hour = F.hour(t) if grain == "hour" else F.lit(0)
+    bucket = F.make_timestamp_ntz(F.year(t), F.month(t), F.day(t), hour, F.lit(0), F.lit(0))
+    return sg.groupBy("object_type", bucket.alias("bucket")).agg(
         F.count(F.lit(1)).alias("changes"),
         F.count_if(F.col("is_deleted") == F.lit(True)).alias("deletes"),
         F.count_distinct("subject_id").alias("subjects"),

@@ -36,11 +36,13 @@ def write_and_reread(df: DataFrame, path: str, partition_by: list[str] | None =
     """Write ``df`` as parquet (replacing this path's earlier contents) and read it back.
 
     Later stages then start from the stored files instead of recomputing the
-    lineage, which also makes them survive executor loss cheaply.
+    lineage, which also makes them survive executor loss cheaply.  Folders are
+    named by copies of the partition columns, as a folder name can't tell empty
+    text from NULL; the files keep the columns themselves.
     """
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
+    folders = {f"by_{c}": df[c] for c in partition_by or []}
+    writer = df.withColumns(folders).write.mode("overwrite") if folders else df.write.mode("overwrite")
+    if folders:
+        writer = writer.partitionBy(*folders)
     writer.parquet(path)
-    # Reading with the written schema keeps partition columns' types (no inference from folder names).
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
