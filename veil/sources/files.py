@@ -70,3 +70,14 @@ def union_result_files(spark: SparkSession, paths: list[str], out: str) -> DataF
         "header", False
     ).csv(f"{out}/0-header")
     return spark.read.option("header", False).schema(schema).csv(f"{out}/data")
+
+
+def typed_table(text_table: DataFrame, types: dict[str, str]) -> DataFrame:
+    """The columns of a table delivered as text, each with its real type.
+
+    Text that is no value of a number, time or date type, empty text included, becomes NULL instead of failing the load.
+    Text columns keep what they hold. A column that the table lacks raises an error.
+    """
+    return text_table.select(
+        *[F.col(name).alias(name) if kind == "string" else F.col(name).try_cast(kind).alias(name) for name, kind in types.items()]
+    )
