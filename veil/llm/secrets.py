@@ -1,8 +1,8 @@
 """Finding secrets in texts: candidates by their form, and a random forest that removes false positives.
 
-Everything runs on built-in functions. A candidate is a long word, or the value after a sign in it, made of the
-characters of keys and with a digit or a known beginning. The forest looks at its length, how often neighbouring characters change class, how
-much of it is dictionary words, where the document comes from and which words stand around it.
+Everything runs on built-in functions. A candidate is any long run of the characters of keys with a digit or a known
+beginning, wherever it stands in a word. The forest looks at its length, how often neighbouring characters change class,
+how much of it is dictionary words, where the document comes from and which words stand around it.
 """
 
 from __future__ import annotations
@@ -19,12 +19,11 @@ from veil.sources.store import new_run_dir, write_and_reread
 
 KEY_CHARACTERS = r"A-Za-z0-9_+/\-"
 ISSUED = "AKIA|ASIA|AIza|gh[pousr]_|glpat-|sk_live_|sk-|xox[abprs]-|eyJ"  # how well-known issuers begin their keys
-HAS_CANDIDATE = rf"(?<![{KEY_CHARACTERS}])(?=[A-Za-z_+/\-]*[0-9]|{ISSUED})[{KEY_CHARACTERS}]{{12}}"
-VALUE = rf"([{KEY_CHARACTERS}]{{12,}}={{0,2}})[^{KEY_CHARACTERS}=]*$"
+RUN = rf"(?<![{KEY_CHARACTERS}])(?=[A-Za-z_+/\-]*[0-9]|{ISSUED})[{KEY_CHARACTERS}]{{12,}}+={{0,2}}"
 
-# Words that speak for a secret when they stand before it, words that speak for another meaning, and words found in
-# placeholders and names.
-SECRET_WORDS = "password|passwd|pwd|secret|token|api_?key|access_?key|private_?key|credential|auth|bearer"
+# Words that speak for a secret when they stand before it (or a user's name in an address), words that speak for another
+# meaning, and words found in placeholders and names.
+SECRET_WORDS = "password|passwd|pwd|secret|token|api_?key|access_?key|private_?key|credential|auth|bearer|://[^\\s/@]*:$"
 OTHER_WORDS = "commit|revision|sha1|sha256|md5|checksum|digest|etag|uuid|guid|order|invoice|version|build|hash"
 DICTIONARY = (
     "example|sample|placeholder|change|dummy|your|here|test|user|name|account|service|controller|manager|config|default|"
@@ -36,35 +35,31 @@ FEATURES = [
     "length", "transitions", "dictionary", "digits", "capitals", "repeats", "test_path", "secret_word", "other_word",
     "known_prefix", "hex", "dashes",
 ]
-CONTEXT = ["before", "word", "after", "path"]
+# The text since the candidate before, the candidate, and what follows it. \G keeps a long text without further candidates
+# from being searched again from each of its characters.
+FIND = rf"(?s)\G(.*?)({RUN})(?=(.{{0,40}}))"
 
 
 def candidates(docs: DataFrame) -> DataFrame:
-    """doc_id, value, path and the words around every candidate."""
+    """doc_id, value, path and the text around every candidate."""
     path = F.col("source") if "source" in docs.columns else F.lit("")
-    texts = docs.select("doc_id", "text", path.cast("string").alias("path")).filter(F.col("text").rlike(HAS_CANDIDATE))
-    words = texts.select("doc_id", "path", F.split("text", r"\s+").alias("words"))
-    blank = F.array(F.lit(""))
-    around = F.arrays_zip(
-        F.concat(blank, blank, F.col("words")).alias("before2"),
-        F.concat(blank, F.col("words")).alias("before1"),
-        F.col("words").alias("word"),
-        F.slice("words", F.lit(2), F.size("words")).alias("after"),
-    )
-    found = words.select("doc_id", "path", F.explode(F.filter(around, lambda x: x["word"].rlike(HAS_CANDIDATE))).alias("at"))
-    return with_value(
-        found.select(
-            "doc_id",
-            F.coalesce("path", F.lit("")).alias("path"),
-            F.concat_ws(" ", "at.before2", "at.before1").alias("before"),
-            F.col("at.word").alias("word"),
-            F.coalesce("at.after", F.lit("")).alias("after"),
-        )
-    )
+    texts = docs.select("doc_id", "text", F.coalesce(path.cast("string"), F.lit("")).alias("path"))
+    return find_in(texts.filter(F.col("text").rlike(RUN)))
 
 
-def with_value(found: DataFrame) -> DataFrame:
-    return found.withColumn("value", F.regexp_extract("word", VALUE, 1)).filter(F.col("value").rlike(f"[0-9]|^({ISSUED})"))
+def find_in(texts: DataFrame) -> DataFrame:
+    """A row for every candidate in `text`: value, before, after and the other columns of `texts`."""
+    others = [c for c in texts.columns if c != "text"]
+    group = lambda i: F.regexp_extract_all("text", F.lit(FIND), F.lit(i))
+    found = texts.select(*others, group(1).alias("lead"), group(2).alias("value"), group(3).alias("after"))
+    none = F.array(F.lit(""))
+    at = F.arrays_zip("lead", "value", "after", F.concat(none, "lead").alias("lead0"), F.concat(none, "value").alias("value0"))
+    found = found.select(*others, F.explode(F.filter(at, lambda x: x["value"].isNotNull())).alias("at"))
+    # Where no word stands between two candidates, what is said before the first holds for both.
+    lead = F.right("at.lead", F.lit(80))
+    before = F.when(lead.rlike("[A-Za-z]"), lead).otherwise(F.concat(F.right("at.lead0", F.lit(80)), "at.value0", lead))
+    last_words = F.substring_index(F.regexp_replace(before, r"\s+", " "), " ", -3)
+    return found.select(*others, "at.value", last_words.alias("before"), "at.after")
 
 
 def _share(pattern: str, text: str = "value") -> Column:
@@ -74,8 +69,7 @@ def _share(pattern: str, text: str = "value") -> Column:
 
 
 def with_features(found: DataFrame) -> DataFrame:
-    # The name before the value in the same word, such as password=..., counts among the words around it.
-    near = F.lower(F.concat_ws(" ", "before", F.expr("substring(word, 1, length(word) - length(value))")))
+    near = F.lower("before")
     boundaries = r"(?<=[a-z])(?=[A-Z0-9])|(?<=[A-Z])(?=[a-z0-9])|(?<=[0-9])(?=[A-Za-z])"
     flag = lambda condition: condition.cast("double")
     return found.withColumns(
@@ -99,7 +93,7 @@ def with_features(found: DataFrame) -> DataFrame:
 def labelled_findings(docs: DataFrame, documents: int = 1_500) -> DataFrame:
     """Labelled findings to start from: made-up keys and made-up harmless strings between words of the documents.
 
-    Takes the first words of at most `documents` documents. Columns: before, word, after, path and is_secret.
+    Takes the first words of at most `documents` documents. Columns: text, path and is_secret.
     """
     some = docs.select("doc_id", "text").orderBy(F.xxhash64("doc_id"), "doc_id").limit(documents)
     word = lambda i: F.coalesce(F.get(F.split(F.substring("text", 1, 400), r"[^\p{L}]+"), F.lit(i)), F.lit("word"))
@@ -128,14 +122,14 @@ def labelled_findings(docs: DataFrame, documents: int = 1_500) -> DataFrame:
     ]
     rows = [(before, value, label) for label, kinds in ((1.0, secrets), (0.0, harmless)) for before, value in kinds]
     made_up = F.array(
-        *[F.struct(b.alias("before"), v.alias("word"), F.lit(label).alias("is_secret")) for b, v, label in rows]
+        *[F.struct(F.concat_ws(" ", b, v, word(7)).alias("text"), F.lit(label).alias("is_secret")) for b, v, label in rows]
     )
-    return some.select(F.explode(made_up).alias("row"), word(7).alias("after"), F.lit("").alias("path")).select("row.*", "after", "path")
+    return some.select(F.explode(made_up).alias("row"), F.lit("").alias("path")).select("row.*", "path")
 
 
 def train_filter(findings: DataFrame, trees: int = 24, depth: int = 7) -> PipelineModel:
-    """A random forest from labelled findings (before, word, after, path, is_secret as 0 or 1)."""
-    rows = with_features(with_value(findings)).select(*FEATURES, "is_secret")
+    """A random forest from labelled findings (text, path, is_secret as 0 or 1)."""
+    rows = with_features(find_in(findings)).select(*FEATURES, "is_secret")
     forest = RandomForestClassifier(
         featuresCol="features", labelCol="is_secret", numTrees=trees, maxDepth=depth, featureSubsetStrategy="5", seed=5
     )
