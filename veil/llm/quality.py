@@ -113,6 +113,9 @@ def is_blank(text: str | None) -> bool:
     return not text or text.isspace()
 
 
+NOT_BLANK = r"[^\t-\r\x1c-\x20\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"  # finds what is_blank doesn't reject
+
+
 def fit_scorer(docs: DataFrame, sample_rows: int = 4_000) -> np.ndarray | None:
     """Weights of the scorer. All documents vote; the scorer is fitted on at most `sample_rows` of them. None without
     any text to learn from."""
@@ -135,7 +138,9 @@ def fit_scorer(docs: DataFrame, sample_rows: int = 4_000) -> np.ndarray | None:
             features = pd.Series([f.astype("<f4").tobytes() for _, f in measured], dtype=object)
             yield pd.DataFrame({"features": features, "junk": np.array(junk, float)})
 
-    # The order is a hash, so the sample is the same in every run; its features come to the driver, not its texts.
+    # The order is a hash, so the sample is the same in every run; its features come to the driver, not its texts. Blank
+    # texts teach nothing and take no place in it.
+    docs = docs.filter(F.col("text").rlike(NOT_BLANK))
     first = docs.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows)
     sample = docs.select("doc_id", "text").join(F.broadcast(first.distinct()), "doc_id", "left_semi")
     rows = sample.select("text").mapInPandas(learn_from, "features binary, junk double").toPandas()
