@@ -107,3 +107,11 @@ def test_neighbours_are_nearly_those_of_all_pairs(spark, vectors):
     assert np.mean([len({*best[q]} & {*got[q]}) / 5 for q in got]) >= 0.9
     few = nearest_neighbours.nearest_by_product(df.filter("vec_id = 0"), df.filter("vec_id < 3"), k=5)
     assert few.count() == 2
+
+
+def test_one_of_repeated_rows_stays(spark):
+    text = "one two three four five six seven"
+    rows = [(1, text), (1, text), (2, text), (3, None), (3, None), (4, "another text"), (5, "x"), (5, "y")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = jaccard_join.keep_one_of_each_group(docs).select("doc_id", "text").collect()
+    assert sorted(map(tuple, kept), key=str) == [(1, text), (3, None), (4, "another text"), (5, "x"), (5, "y")]

@@ -290,11 +290,24 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFra
     )
 
 
+def without_repeated_rows(docs: DataFrame) -> DataFrame:
+    """One row for each doc_id and text."""
+    counts = docs.groupBy("doc_id", F.xxhash64("text").alias("text_hash")).count()
+    repeated = counts.filter("count > 1").select("doc_id").distinct()
+    repeated = write_and_reread(repeated, f"{new_run_dir(docs.sparkSession, 'jaccard')}/repeated")
+    if repeated.isEmpty():
+        return docs
+    # Only the texts of repeated rows are compared and so shuffled.
+    once = docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    return docs.join(repeated, "doc_id", "left_anti").unionByName(once)
+
+
 def keep_one_of_each_group(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     """The rows of `docs` without those that are similar to a document of smaller doc_id, with all their columns.
 
-    Documents without words are similar to none and stay.
+    Documents without words are similar to none and stay. Of repeated rows with the same doc_id and text, one stays.
     """
+    docs = without_repeated_rows(docs)
     groups = similar_documents(docs, n, percent).filter("doc_id <> component_id").select("doc_id")
     # Stored first, so the join knows how few they are and needn't shuffle the texts.
     return docs.join(write_and_reread(groups, f"{new_run_dir(docs.sparkSession, 'jaccard')}/copies"), "doc_id", "left_anti")
