@@ -1,7 +1,7 @@
 """Finding secrets in texts: candidates by their form, and a random forest that removes false positives.
 
 Everything runs on built-in functions. A candidate is any long run of the characters of keys with a digit or a known
-beginning, wherever it stands in a word. The forest looks at its length, how often neighbouring characters change class,
+beginning, wherever it stands in a word, and any value that a secret word and a sign name, such as password=... The forest looks at its length, how often neighbouring characters change class,
 how much of it is dictionary words, where the document comes from and which words stand around it.
 """
 
@@ -21,6 +21,12 @@ KEY_CHARACTERS = r"A-Za-z0-9_+/\-"
 ISSUED = "AKIA|ASIA|AIza|gh[pousr]_|glpat-|sk_live_|sk-|xox[abprs]-|eyJ"  # how well-known issuers begin their keys
 RUN = rf"(?<![{KEY_CHARACTERS}])(?=[A-Za-z_+/\-]*[0-9]|{ISSUED})[{KEY_CHARACTERS}]{{12,}}+={{0,2}}"
 
+# What stands for a value in code and in descriptions of settings.
+NO_VALUE = (
+    r"(?i)^(none|null|nil|true|false|required|optional|string|str|text|bytes|int|undefined|empty|missing|invalid|expired|hidden|"
+    r"redacted|\*+|x+|\.+|<.*|\[.*|\{.*|\$.*|%.*|.*\(.*|(os|process|env|self|this|config|settings|args|request)\..*)$"
+)
+
 # Words that speak for a secret when they stand before it (or a user's name in an address), words that speak for another
 # meaning, and words found in placeholders and names.
 SECRET_WORDS = "password|passwd|pwd|secret|token|api_?key|access_?key|private_?key|credential|auth|bearer|://[^\\s/@]*:$"
@@ -33,18 +39,34 @@ TEST_PATHS = "test|example|sample|fixture|docs?/|mock|tutorial"
 
 FEATURES = [
     "length", "transitions", "dictionary", "digits", "capitals", "repeats", "test_path", "secret_word", "other_word",
-    "known_prefix", "hex", "dashes",
+    "known_prefix", "hex", "dashes", "named", "signs", "lower_case", "no_value",
 ]
+# A value is named when a secret word and a sign stand right before it. In quotes it is all between them; otherwise it ends
+# at a blank or quote, at closing signs before one, or where the next name begins.
+NAME = (
+    r"(?i:passw(?:or)?d|passphrase|pwd|secret|token|api_?key|access_?key|private_?key|credentials?|auth(?!or)|bearer)"
+    r"[\w\-]{0,24}\\?[\"']?[ \t]{0,3}(?::=|=>|[=:])[ \t]{0,3}"
+)
+ENDS = r"(?:[&;,.)\]}>]*+(?:[\s\"'\\]|$)|[&;,][\w.\-]*+[=:]|</?[A-Za-z])"
+NAMED = (
+    rf"(?<=[=:>\s\"'])(?<=(?:[=:]|=>)[ \t]{{0,3}}\\?[\"']?)(?:"
+    rf"(?<={NAME}\\\")(?:(?!\\\")[^\n])++(?=\\\")"
+    rf"|(?<={NAME}\")(?:[^\"\\\n]|\\.)++(?=\")"
+    rf"|(?<={NAME}')(?:[^'\\\n]|\\.)++(?=')"
+    rf"|(?<={NAME}[\"']?)(?![\"'])(?:(?!{ENDS})\S)++)"
+)
+CANDIDATE = f"(?:{NAMED}|{RUN})"
+
 # The text since the candidate before, the candidate, and what follows it. \G keeps a long text without further candidates
 # from being searched again from each of its characters.
-FIND = rf"(?s)\G(.*?)({RUN})(?=(.{{0,40}}))"
+FIND = rf"(?s)\G(.*?)({CANDIDATE})(?=(.{{0,40}}))"
 
 
 def candidates(docs: DataFrame) -> DataFrame:
     """doc_id, value, path and the text around every candidate."""
     path = F.col("source") if "source" in docs.columns else F.lit("")
     texts = docs.select("doc_id", "text", F.coalesce(path.cast("string"), F.lit("")).alias("path"))
-    return find_in(texts.filter(F.col("text").rlike(RUN)))
+    return find_in(texts.filter(F.col("text").rlike(CANDIDATE)))
 
 
 def find_in(texts: DataFrame) -> DataFrame:
@@ -86,6 +108,10 @@ def with_features(found: DataFrame) -> DataFrame:
             "known_prefix": flag(F.col("value").rlike(f"^({ISSUED})")),
             "hex": flag(F.col("value").rlike("^[0-9a-f]+$")),
             "dashes": _share("[-_/]"),
+            "named": flag(F.col("before").rlike(NAME + r"\\?[\"']?$")),
+            "signs": _share(r"[^A-Za-z0-9\s]"),
+            "lower_case": flag(F.col("value").rlike(r"^[\p{Lu}]?[\p{Ll}\s]+$")),
+            "no_value": flag(F.col("value").rlike(NO_VALUE)),
         }
     )
 
@@ -104,12 +130,19 @@ def labelled_findings(docs: DataFrame, documents: int = 1_500) -> DataFrame:
         F.array(*map(F.lit, words)), (F.pmod(F.xxhash64(F.lit(salt), seed), F.lit(len(words))) + 1).cast("int")
     )
     capitals = lambda salt: F.upper(F.translate(F.substring(mixed(salt), 1, 16), "01", "AZ"))
+    digits = lambda salt: F.translate(made(salt), "abcdef", "123456")
+    name = lambda salt: one_of(["password=", "secret=", "token: ", "pwd = ", "api_key=", "password: ", "auth_token="], salt)
     secrets = [
         (word(1), F.concat(one_of(["password=", "secret=", "api_key=", "pwd:", "token="], 1), F.substring(made("a"), 1, 18))),
         (one_of(["token =", "secret =", "api_key:", "Bearer", "password is"], 2), F.concat(F.lit('"'), F.substring(made("b"), 1, 40), F.lit('"'))),
         (one_of(["access_key", "auth:", "credential"], 3), F.substring(mixed("c"), 1, 32)),
         (word(2), F.concat(F.lit("AKIA"), capitals("d"))),
         (word(3), F.concat(one_of(["ghp_", "sk_live_", "glpat-", "AIza"], 4), F.substring(mixed("e"), 1, 32))),
+        (word(1), F.concat(name("j"), F.lower(word(4)), F.substring(digits("j"), 1, 2))),
+        (word(2), F.concat(name("k"), F.initcap(word(5)), one_of(["!", "#", "$", "@", "%"], 10), F.substring(mixed("k"), 1, 6))),
+        (word(3), F.concat(name("l"), F.translate(F.substring(mixed("l"), 1, 18), "0123456789", "qZtKpLmXvR"))),
+        (word(1), F.concat(name("m"), F.substring(mixed("m"), 1, 8))),
+        (word(2), F.concat(name("n"), F.lit('"'), F.concat_ws(" ", word(4), word(5), F.substring(digits("n"), 1, 2), word(6)), F.lit('"'))),
     ]
     harmless = [
         (one_of(["commit", "sha256", "etag", "revision", "checksum"], 5), F.substring(made("f"), 1, 40)),
@@ -119,6 +152,10 @@ def labelled_findings(docs: DataFrame, documents: int = 1_500) -> DataFrame:
         (word(3), F.concat(word(4), word(5), one_of(["Controller", "Handler", "Service", "Manager"], 8), F.lit("V2"))),
         (word(2), F.concat_ws("-", word(4), word(5), word(6), F.lit("2024"))),
         (one_of(["password", "token", "secret"], 9), F.concat(F.lit("xxxxxxxxxxxx"), F.substring(made("i"), 1, 1), F.lit("0000"))),
+        (word(1), F.concat(name("o"), F.lower(word(4)))),
+        (word(2), F.concat(name("p"), F.initcap(word(5)))),
+        (word(3), F.concat(name("q"), one_of(["None", "null", "required", "string", "${TOKEN}", "os.environ", "getpass()", "****", "<hidden>"], 11))),
+        (word(1), F.concat(name("r"), F.lit('"'), F.concat_ws(" ", word(4), word(5), word(6)), F.lit('"'))),
     ]
     rows = [(before, value, label) for label, kinds in ((1.0, secrets), (0.0, harmless)) for before, value in kinds]
     made_up = F.array(
@@ -159,6 +196,18 @@ def scan(docs: DataFrame, model: PipelineModel | None = None, secret_from: float
     )
 
 
+def _masked(text: Column, value: Column, mask: str) -> Column:
+    """Long values are masked wherever they occur, shorter ones where they stand alone, and plain words and short numbers,
+    which mean something else in other places, after their name only."""
+    quoted = F.concat(F.lit(r"\Q"), F.replace(value, F.lit(r"\E"), F.lit(r"\E\\E\Q")), F.lit(r"\E"))
+    alone = F.concat(F.lit(r"(?<![\p{L}\p{N}])"), quoted, F.lit(r"(?![\p{L}\p{N}])"))
+    named = F.concat(F.lit(rf"(?<={NAME}\\?[\"']?)"), quoted, F.lit(r"(?![\p{L}\p{N}])"))
+    told = value.rlike(r"[^\p{L}\s]") & (F.length(value) >= 6)
+    pattern = F.when(told, alone).otherwise(named)
+    literal = F.lit(mask.replace("\\", r"\\").replace("$", r"\$"))
+    return F.when(F.length(value) >= 12, F.replace(text, value, F.lit(mask))).otherwise(F.regexp_replace(text, pattern, literal))
+
+
 def redact_secrets(docs: DataFrame, model: PipelineModel | None = None, mask: str = "[secret]") -> DataFrame:
     """`docs` with every secret in `text` replaced by `mask`; n_chars, if there is one, follows the new text."""
     found = scan(docs, model).filter("is_secret").groupBy("doc_id").agg(F.collect_set("value").alias("values"))
@@ -168,7 +217,7 @@ def redact_secrets(docs: DataFrame, model: PipelineModel | None = None, mask: st
     found = found.select(F.col("doc_id").alias("__id"), values.alias("__secrets"))
     found = write_and_reread(found, f"{new_run_dir(docs.sparkSession, 'secrets')}/found")
     joined = docs.join(found, F.col("doc_id") == F.col("__id"), "left")
-    clean = F.aggregate("__secrets", F.col("text"), lambda text, s: F.replace(text, s["v"], F.lit(mask)))
+    clean = F.aggregate("__secrets", F.col("text"), lambda text, s: _masked(text, s["v"], mask))
     changed = {"text": F.when(F.col("__secrets").isNull(), F.col("text")).otherwise(clean)}
     if "n_chars" in docs.columns:
         changed["n_chars"] = F.when(F.col("__secrets").isNull(), F.col("n_chars")).otherwise(F.length(clean))
