@@ -11,7 +11,7 @@ import duckdb
 TABLES = (
     "role_grants grant_perms subject_grants group_members org_units user_claims engagements query_log "
     "tag_keys column_tags access_policies column_profile customer orders lineitem part supplier nation "
-    "region events"
+    "region events entity_links policy_changes tag_changes"
 ).split()
 
 

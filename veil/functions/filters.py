@@ -1,7 +1,7 @@
 """Filters that a report's author composes: conditions on plain and list columns, joined by AND and OR.
 
 A condition names a column, an operator and texts. The texts are read as the column's type, so a filter can be stored and
-sent as text. A NULL value never passes a comparison; only ``EMPTY`` finds it.
+sent as text. A NULL value never passes a comparison; only ``EMPTY`` and ``OUT`` find it.
 """
 
 from __future__ import annotations
@@ -15,8 +15,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-#: Operators and how many texts each takes; None means one or more.
-OPERATORS = {"EQ": None, "NE": None, "LT": 1, "LE": 1, "GT": 1, "GE": 1, "BW": 2, "RE": 1, "EMPTY": 0}
+from veil.functions.timewin import last_n_days_bounds
+
+#: Operators and how many texts each takes; None means one or more. ``SAME`` compares text ignoring case. ``DAYS`` takes a
+#: number of days, the instant that they end with, and a time zone. ``OUT`` passes what none of the texts names, NULL included.
+OPERATORS = {
+    "EQ": None, "NE": None, "LT": 1, "LE": 1, "GT": 1, "GE": 1, "BW": 2, "RE": 1, "EMPTY": 0, "SAME": None, "DAYS": 3, "OUT": None
+}
 
 
 @dataclass(frozen=True)
@@ -72,10 +77,19 @@ def _refuse(text: str, kind: T.DataType):
 def _comparison(operator: str, texts: tuple[str, ...], kind: T.DataType) -> Callable[[Column], Column]:
     if operator == "RE":
         return lambda c: c.cast("string").rlike(texts[0])
+    if operator == "SAME":
+        return lambda c: F.lower(c.cast("string")).isin([text.lower() for text in texts])
+    if operator == "DAYS":
+        first, end = last_n_days_bounds(dt.datetime.fromisoformat(texts[1]), int(texts[0]), texts[2])
+        if isinstance(kind, T.DateType):
+            first, end = first.date(), end.date()
+        bounds = [typed_literal(bound.isoformat(), kind) for bound in (first, end)]
+        return lambda c: (c >= bounds[0]) & (c < bounds[1])
     values = [typed_literal(text, kind) for text in texts]
     return {
         "EQ": lambda c: c.isin(*values),
         "NE": lambda c: ~c.isin(*values),
+        "OUT": lambda c: c.isNull() | ~c.isin(*values),
         "LT": lambda c: c < values[0],
         "LE": lambda c: c <= values[0],
         "GT": lambda c: c > values[0],
@@ -116,7 +130,7 @@ def _condition(condition: Condition, schema: T.StructType) -> Column:
 def predicate(spec: Filter, schema: T.StructType) -> Column:
     """The filter as a boolean column over a table of this schema; NULL and false both mean that a row doesn't pass.
 
-    On a list, some element that isn't NULL must pass. ``NE`` passes when no element equals a text, ``EMPTY`` when there
+    On a list, some element must pass, which a NULL does for ``OUT`` only. ``NE`` passes when no element equals a text, ``EMPTY`` when there
     are no elements. A NULL list passes nothing.
     """
     if isinstance(spec, Condition):

@@ -96,5 +96,11 @@ def default_principal(contexts: DataFrame) -> str | None:
     return row["a"] if row["a"] is not None else row["b"]
 
 
+def first_scoped_principal(contexts: DataFrame, permission: str) -> str | None:
+    """The least principal in byte order that reads by organisation and grants and may see a related type."""
+    scoped = (F.col("mode") == "RBAC_ABAC") & F.array_contains("permissions", permission)
+    return contexts.filter(scoped).agg(F.min("principal")).first()[0]
+
+
 # Reference SQL: the current context of each principal.
 CLAIMS_INGEST_SQL = with_access('SELECT principal, tenant, "user", org, mode, root, permissions, updated_at FROM contexts')

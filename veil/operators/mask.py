@@ -15,7 +15,6 @@ from veil.operators.access_sql import with_access
 from veil.operators.contexts import Context
 from veil.operators.grants import permission_expand_of
 from veil.operators.visibility import AccessData, Governed, grant_rows_reaching
-from veil.plans.joins import with_existence_flag
 
 
 def held_permissions(meta: AccessData, grant_perms: DataFrame, user: str) -> DataFrame:
@@ -26,30 +25,32 @@ def held_permissions(meta: AccessData, grant_perms: DataFrame, user: str) -> Dat
     )
 
 
-def with_mask(records: DataFrame, ctx: Context | None, meta: AccessData, grant_perms: DataFrame, suffix: str,
-              flag: str, permission_col: str | None = None) -> DataFrame:
-    """Add boolean ``flag`` (True = mask) for the permission ``plural(type) + suffix``."""
-    perm = F.concat(permission_prefix(F.col("object_type")), F.lit(suffix))
-    out = records.withColumn("__perm", perm)
+def with_masks(
+    records: DataFrame, ctx: Context | None, meta: AccessData, grant_perms: DataFrame, suffixes: dict[str, str]
+) -> DataFrame:
+    """Add a boolean column (True = mask) for each entry of ``suffixes``, column name -> suffix of the permission's name.
+
+    The held permissions are read and joined once, however many columns are asked for.
+    """
     if ctx is None or ctx.user is None:
-        out = out.withColumn(flag, F.lit(True))
-    else:
-        held = held_permissions(meta, grant_perms, ctx.user)
-        out = with_existence_flag(
-            out, held, [("entity_id", "entity_id"), ("object_type", "object_type"), ("__perm", "satisfied_name")], "__held"
-        ).withColumn(flag, ~F.col("__held")).drop("__held")
-    if permission_col:
-        return out.withColumnRenamed("__perm", permission_col)
-    return out.drop("__perm")
+        return records.withColumns({flag: F.lit(True) for flag in suffixes})
+    held = held_permissions(meta, grant_perms, ctx.user).groupBy("entity_id", "object_type")
+    prefix = permission_prefix(F.col("object_type"))
+    held = held.agg(
+        *[F.max(F.col("satisfied_name") == F.concat(prefix, F.lit(s))).alias(f"__{flag}") for flag, s in suffixes.items()]
+    )
+    joined = records.join(held, ["entity_id", "object_type"], "left")
+    masks = {flag: ~F.coalesce(F.col(f"__{flag}"), F.lit(False)) for flag in suffixes}
+    return joined.withColumns(masks).select(*[c for c in records.columns if c not in suffixes], *suffixes)
 
 
 def masked_projection_of(g: Governed, grant_perms: DataFrame) -> DataFrame:
+    """The principal's visible records with masked and shown forms of the name and the risk score."""
     vis = g.visible()
     if g.ctx is not None and g.ctx.mode == "DISABLE":
-        vis = vis.withColumn("name_masked", F.lit(False)).withColumn("risk_masked", F.lit(False))
+        vis = vis.withColumns({"name_masked": F.lit(False), "risk_masked": F.lit(False)})
     else:
-        vis = with_mask(vis, g.ctx, g.meta, grant_perms, BASIC_VIEW, "name_masked")
-        vis = with_mask(vis, g.ctx, g.meta, grant_perms, ADVANCED_VIEW, "risk_masked")
+        vis = with_masks(vis, g.ctx, g.meta, grant_perms, {"name_masked": BASIC_VIEW, "risk_masked": ADVANCED_VIEW})
     return vis.select(
         "*",
         F.when(~F.col("name_masked"), F.col("name")).alias("name_value"),
@@ -66,8 +67,9 @@ def should_mask(spark: SparkSession, source: str, principal: str | None = None,
     """For each visible record: the field permission for its type and whether the cell is masked."""
     g = Governed(spark, source, principal)
     grant_perms = g.source.table("grant_perms")
-    return with_mask(g.visible(), g.ctx, g.meta, grant_perms, suffix, "masked", "permission").select(
-        "entity_id", "object_type", "permission", "masked"
+    permission = F.concat(permission_prefix(F.col("object_type")), F.lit(suffix)).alias("permission")
+    return with_masks(g.visible(), g.ctx, g.meta, grant_perms, {"masked": suffix}).select(
+        "entity_id", "object_type", permission, "masked"
     )
 
 

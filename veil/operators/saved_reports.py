@@ -163,16 +163,20 @@ def response_report(spark: SparkSession, source: str, principal: str | None = No
     )
 
 
-def response_sheet(spark: SparkSession, source: str) -> DataFrame:
-    """Each record's answered responses by key, then value, with their values and keys as separate lists."""
-    answered = F.filter("responses", lambda r: r.value.isNotNull())
+def answered_responses(responses: Column) -> Column:
+    """The responses that have a value, by key, then value; an empty list for none."""
+    answered = F.filter(responses, lambda r: r.value.isNotNull())
     by_key = F.sort_array(F.transform(answered, lambda r: F.struct(r.value_key.alias("value_key"), r.value.alias("value"))))
     answers = F.transform(by_key, lambda r: F.struct(r.value.alias("value"), r.value_key.alias("value_key")))
-    none = F.array().cast("array<struct<value:string,value_key:string>>")
+    return F.coalesce(answers, F.array().cast("array<struct<value:string,value_key:string>>"))
+
+
+def response_sheet(spark: SparkSession, source: str) -> DataFrame:
+    """Each record's answered responses by key, then value, with their values and keys as separate lists."""
     return (
         Source(spark, source)
         .table("engagements")
-        .select("entity_id", F.coalesce(answers, none).alias("answers"))
+        .select("entity_id", answered_responses(F.col("responses")).alias("answers"))
         .select(
             "entity_id",
             "answers",
