@@ -135,7 +135,7 @@ def principal_scope(policies: DataFrame, principals: DataFrame, group_members: D
 
     Each principal is expanded to its identities (itself, its live groups and
     the everyone name); TO and EXCEPT lists are exploded and matched by an
-    equi-join, with the small policy side broadcast.
+    equi-join.
     """
     groups = live_memberships(group_members).select(F.col("member_id").alias("principal"), F.col("group_id").alias("name"))
     idents = principals.select("principal", F.col("principal").alias("name"))
@@ -143,9 +143,9 @@ def principal_scope(policies: DataFrame, principals: DataFrame, group_members: D
     identities = idents.unionByName(groups.join(principals, "principal", "left_semi")).unionByName(everyone)
     to = policies.select("policy_id", F.explode("to_principals").alias("name"))
     exc = policies.select("policy_id", F.explode("except_principals").alias("name"))
-    granted = identities.join(F.broadcast(to), "name").select("principal", "policy_id").distinct()
+    granted = identities.join(to, "name").select("principal", "policy_id").distinct()
     excluded = (
-        identities.filter(F.col("name") != EVERYONE).join(F.broadcast(exc), "name").select("principal", "policy_id").distinct()
+        identities.filter(F.col("name") != EVERYONE).join(exc, "name").select("principal", "policy_id").distinct()
     )
     return granted.join(excluded, ["principal", "policy_id"], "left_anti")
 
@@ -203,6 +203,67 @@ class PolicyRegistry:
         return principal_scope(self.policies, one, self.members)
 
 
+def single_policy_outcomes(policies: DataFrame, tags: DataFrame, keys: DataFrame) -> DataFrame:
+    """What a read of each covered table does if one policy alone applies: (policy_id, table_name, outcome, error_class)."""
+    wrong_count = arity(policies).select("policy_id", F.col("error_class").alias("arity_class"))
+    ambiguous = ambiguity(policies, tags, keys).select("policy_id", "table_name", F.col("error_class").alias("amb_class"))
+    unbound = no_match(policies, tags, keys).select("policy_id", "table_name", F.lit(True).alias("unbound"))
+    pair = ["policy_id", "table_name"]
+    error = F.coalesce("arity_class", "amb_class")
+    outcome = F.when(error.isNotNull(), "error").when(F.col("unbound"), "open").otherwise("filtered")
+    return (
+        scope_expand(policies, tags)
+        .select(*pair)
+        .distinct()
+        .join(wrong_count, "policy_id", "left")
+        .join(ambiguous.distinct(), pair, "left")
+        .join(unbound.distinct(), pair, "left")
+        .select(*pair, outcome.alias("outcome"), error.alias("error_class"))
+    )
+
+
+def outcomes_by_principal(r: PolicyRegistry) -> DataFrame:
+    """(principal, outcomes): for every principal, a map from each table that a policy filters for it to the read's outcome.
+
+    A principal's outcomes depend only on which policies apply to it. Principals are many, such sets of policies few. So each
+    distinct set is resolved once and joined back to its principals.
+    """
+    applied = principal_scope(r.policies, r.principals(), r.members).groupBy("principal").agg(
+        F.sort_array(F.collect_set("policy_id")).alias("applicable")
+    )
+    coverage = scope_expand(r.policies, r.tags).select("policy_id", "table_name", "mechanism")
+    per_table = (
+        applied.select("applicable")
+        .distinct()
+        .withColumn("policy_id", F.explode("applicable"))
+        .join(coverage, "policy_id")
+        .groupBy("applicable", "table_name")
+        .agg(
+            F.count_distinct("policy_id").alias("n"),
+            F.min("policy_id").alias("policy_id"),
+            F.count_distinct("mechanism").alias("mechanisms"),
+        )
+        .join(single_policy_outcomes(r.policies, r.tags, r.keys), ["policy_id", "table_name"])
+    )
+    several = F.col("n") > 1
+    conflict = F.when(F.col("mechanisms") > 1, NATIVE_AND_POLICY).otherwise(MULTIPLE_ROW_FILTERS)
+    result = F.struct(
+        F.when(several, "error").otherwise(F.col("outcome")).alias("outcome"),
+        F.when(~several, F.col("policy_id")).alias("policy_id"),
+        F.when(several, conflict).otherwise(F.col("error_class")).alias("error_class"),
+    )
+    resolved = per_table.groupBy("applicable").agg(
+        F.map_from_entries(F.collect_list(F.struct("table_name", result))).alias("outcomes")
+    )
+    return applied.join(resolved, "applicable").select("principal", "outcomes")
+
+
+def with_changes(table: DataFrame, changes: DataFrame, key: list[str]) -> DataFrame:
+    """``table`` after ``changes``: a changed key's row is dropped or taken from the change as a whole."""
+    added = changes.filter(~F.col("is_dropped")).select(*table.columns)
+    return table.join(changes.select(*key), key, "left_anti").select(*table.columns).unionByName(added)
+
+
 def exempt_from_schema_policies(policies: DataFrame, principal: str | None) -> DataFrame:
     """``policies`` with the principal among the exceptions of every schema-wide policy."""
     exempt = F.array_append(F.coalesce("except_principals", F.array().cast("array<string>")), F.lit(principal))
@@ -304,6 +365,42 @@ def effective_policies(r: PolicyRegistry) -> DataFrame:
     )
 
 
+def policy_simulation(spark: SparkSession, source: str) -> DataFrame:
+    """Which policy filters each table for every principal now, and which would after the proposed changes to policies and
+    tags. The registries themselves stay as they are."""
+    now = PolicyRegistry(spark, source)
+    new = PolicyRegistry(
+        spark,
+        source,
+        policies=with_changes(now.policies, now.source.table("policy_changes"), ["policy_id"]),
+        tags=with_changes(now.tags, now.source.table("tag_changes"), ["table_name", "column_name", "tag_key"]),
+    )
+    tables = None
+    for r in (now, new):
+        policy_tables = r.policies.filter("scope_kind = 'TABLE'").select(F.col("scope_name").alias("table_name"))
+        named = r.tags.select("table_name").union(policy_tables)
+        tables = named if tables is None else tables.union(named)
+    # One list of table names, bounded by the schema.
+    names = sorted(row.table_name for row in tables.distinct().collect())
+    principals = (
+        now.principals()
+        .join(outcomes_by_principal(now).withColumnRenamed("outcomes", "now"), "principal", "left")
+        .join(outcomes_by_principal(new).withColumnRenamed("outcomes", "new"), "principal", "left")
+    )
+    table_names = F.array(*[F.lit(n) for n in names]) if names else F.array().cast("array<string>")
+    rows = principals.select("principal", "now", "new", F.explode(table_names).alias("table_name"))
+    columns, changed = [], F.lit(False)
+    for field, name in (("outcome", "outcome"), ("policy_id", "policy"), ("error_class", "error")):
+        pair = [F.try_element_at(version, F.col("table_name"))[field] for version in (F.col("now"), F.col("new"))]
+        if field == "outcome":
+            pair = [F.coalesce(value, F.lit("open")) for value in pair]
+        columns.append([pair[0].alias(f"{name}_now"), pair[1].alias(f"{name}_new")])
+        changed = changed | ~pair[0].eqNullSafe(pair[1])
+    return rows.select(
+        "principal", "table_name", *[c[0] for c in columns], *[c[1] for c in columns], changed.alias("changed")
+    )
+
+
 def policy_spec_consistency(spark: SparkSession, source: str) -> DataFrame:
     """Where the tag specification and a TABLE policy's arguments disagree (column vs literal vs nothing)."""
     s = Source(spark, source)
@@ -439,3 +536,45 @@ FROM b
 WHERE (literal IS NULL AND NOT EXISTS (SELECT 1 FROM column_tags t WHERE t.table_name = b.table_name AND t.tag_key = b.tag_key))
    OR (literal IS NOT NULL AND EXISTS (SELECT 1 FROM column_tags t WHERE t.table_name = b.table_name AND t.tag_key = b.alias))
 """
+
+_OUTCOMES_SQL = f"""
+WITH {{tables}} {_TAGS_SQL},
+applied AS (
+  SELECT s.principal, c.table_name, count(DISTINCT c.policy_id) AS n, min(c.policy_id) AS policy_id,
+    CASE WHEN bool_or(c.mechanism = 'NATIVE') AND bool_or(c.mechanism = 'TAG_POLICY') THEN 'NATIVE_AND_POLICY'
+         ELSE 'MULTIPLE_ROW_FILTERS' END AS conflict
+  FROM scope s JOIN coverage c USING (policy_id) GROUP BY ALL
+),
+named AS (SELECT table_name FROM column_tags UNION SELECT scope_name FROM access_policies WHERE scope_kind = 'TABLE')
+SELECT principal, table_name, policy, error,
+  CASE WHEN n IS NULL THEN 'open' WHEN error IS NOT NULL THEN 'error' WHEN unbound THEN 'open' ELSE 'filtered' END AS outcome
+FROM (SELECT p.principal, t.table_name, a.n, CASE WHEN a.n = 1 THEN a.policy_id END AS policy,
+  CASE WHEN a.n > 1 THEN a.conflict
+       WHEN a.policy_id IN (SELECT policy_id FROM arity) THEN 'WRONG_ARGUMENT_COUNT'
+       WHEN EXISTS (SELECT 1 FROM ambig m WHERE m.policy_id = a.policy_id AND m.table_name = t.table_name)
+         THEN 'AMBIGUOUS_BINDING' END AS error,
+  EXISTS (SELECT 1 FROM nomatch m WHERE m.policy_id = a.policy_id AND m.table_name = t.table_name) AS unbound
+FROM principals p CROSS JOIN named t
+LEFT JOIN applied a ON a.principal = p.principal AND a.table_name = t.table_name)
+"""
+POLICY_SIMULATION_SQL = with_access(
+    """
+SELECT principal, table_name, coalesce(a.outcome, 'open') AS outcome_now, a.policy AS policy_now, a.error AS error_now,
+  coalesce(b.outcome, 'open') AS outcome_new, b.policy AS policy_new, b.error AS error_new,
+  (outcome_now, policy_now, error_now) IS DISTINCT FROM (outcome_new, policy_new, error_new) AS changed
+FROM now a FULL JOIN new b USING (principal, table_name)
+""",
+    f"""
+next_policies AS (
+  SELECT * FROM access_policies WHERE policy_id NOT IN (SELECT policy_id FROM policy_changes)
+  UNION ALL BY NAME SELECT * EXCLUDE is_dropped FROM policy_changes WHERE NOT is_dropped
+),
+next_tags AS (
+  SELECT * FROM column_tags t WHERE NOT EXISTS (
+    SELECT 1 FROM tag_changes c WHERE (c.table_name, c.column_name, c.tag_key) = (t.table_name, t.column_name, t.tag_key))
+  UNION ALL BY NAME SELECT * EXCLUDE is_dropped FROM tag_changes WHERE NOT is_dropped
+),
+now AS ({_OUTCOMES_SQL.format(tables="")}),
+new AS ({_OUTCOMES_SQL.format(tables="access_policies AS (SELECT * FROM next_policies), column_tags AS (SELECT * FROM next_tags),")})
+""",
+)
