@@ -475,7 +475,7 @@ WHERE r.quantity >= t.threshold
 """
 )
 
-_PAIR_COUNTS = """
+PAIR_COUNTS = """
 ureach AS (
   SELECT subject_id AS u, object_type, entity_id FROM live_rows WHERE subject_type = 'USER_ID'
   UNION
@@ -501,7 +501,7 @@ counts AS (
 
 VISIBLE_COUNTS_BY_CONTEXT_SQL = with_access(
     "SELECT key AS principal, visible, by_grant, by_org, by_type, total FROM counts",
-    'ctx_keys AS (SELECT principal AS key, "user", org, mode, root, permissions FROM contexts),' + _PAIR_COUNTS,
+    'ctx_keys AS (SELECT principal AS key, "user", org, mode, root, permissions FROM contexts),' + PAIR_COUNTS,
 )
 CONTEXT_IDENTITY_CHECK_SQL = with_access(
     """
@@ -516,5 +516,5 @@ LEFT JOIN counts o ON o.key = 'o:' || c.principal
   UNION ALL SELECT 't:' || principal, "user", org, mode, root, permissions FROM contexts
   UNION ALL SELECT 'o:' || principal, "user", 'no unit has this id', mode, root, permissions FROM contexts WHERE mode = 'ABAC'
 ),"""
-    + _PAIR_COUNTS,
+    + PAIR_COUNTS,
 )

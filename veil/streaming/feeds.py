@@ -20,12 +20,14 @@ the batch folders, which is the last one emitted for that key.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from veil.operators.grants import live_role_grants
-from veil.operators.ingest import GRANT_KEY, current_grants
-from veil.sources.store import new_run_dir
+from veil.operators.ingest import GRANT_KEY, current_grants, grants_at
+from veil.sources.store import new_run_dir, write_and_reread
 
 MEMBER_KEY = ["group_id", "member_id"]
 GRANT_OUT = GRANT_KEY + ["subject_type", "rec_modified_time", "is_deleted"]
@@ -172,6 +174,48 @@ def grant_change_stream_at(
     return current_grant_state(spark, run, schema)
 
 
+def grant_state_changes(
+    spark: SparkSession,
+    source: str,
+    before: dt.datetime = dt.datetime(2026, 1, 1),
+    after: dt.datetime = dt.datetime(2026, 10, 1),
+    run_id: str | None = None,
+    files_per_batch: int | None = None,
+) -> DataFrame:
+    """The grant keys whose current version changed between two instants, from the grant feed read as a stream.
+
+    The state store keeps each key's current version at both instants, so rows may arrive in any order and more than once.
+    Both snapshots are written below the run's folder, as ``before`` and ``after``.
+    """
+    if before > after:
+        raise ValueError("the first instant must not be after the second")
+    path = f"{source.rstrip('/')}/subject_grants.parquet"
+    run = new_run_dir(spark, "grant_state_changes", run_id)
+    instants = {"before": before, "after": after}
+    schema = grants_at(spark.read.parquet(path), instants).schema
+    _run_upsert(grants_at(read_feed(spark, path, files_per_batch), instants), f"{run}/versions", f"{run}/checkpoint")
+    # Versions only grow, so the greatest of all batches is the last one.
+    versions = _read_table(spark, f"{run}/versions", schema).groupBy(*GRANT_KEY).agg(
+        *[F.max(name).alias(name) for name in instants]
+    )
+    versions = write_and_reread(versions, f"{run}/final")
+    for name in instants:
+        snapshot = versions.filter(F.col(name).isNotNull()).select(*GRANT_KEY, f"{name}.*").drop("__r", "__e", "__d")
+        write_and_reread(snapshot, f"{run}/{name}")
+    old, new = (F.coalesce(F.col(f"{name}.is_deleted"), F.lit(False)) for name in instants)
+    change = (
+        F.when(F.col("before").isNull(), "added").when(new & ~old, "deleted").when(old & ~new, "restored").otherwise("updated")
+    )
+    return versions.filter(F.col("after.rec_modified_time") > F.lit(before).cast("timestamp_ntz")).select(
+        *GRANT_KEY,
+        change.alias("change"),
+        F.col("before.rec_modified_time").alias("old_modified"),
+        F.col("after.rec_modified_time").alias("new_modified"),
+        F.col("before.is_deleted").alias("old_deleted"),
+        F.col("after.is_deleted").alias("new_deleted"),
+    )
+
+
 def live_counts(state: DataFrame, role_grants: DataFrame) -> DataFrame:
     """Count rows of the current state that are not deleted and whose grant is live, per type and subject kind."""
     live = state.filter(F.col("is_deleted").eqNullSafe(False))
@@ -349,3 +393,15 @@ SELECT group_id, member_id, event_time FROM (
       ORDER BY event_time DESC, CASE WHEN is_deleted THEN 2 WHEN NOT is_deleted THEN 1 ELSE 0 END DESC) AS rn
   FROM group_members) WHERE rn = 1 AND is_deleted = false
 """
+
+_AT_SQL = _CURRENT_SQL.replace("FROM subject_grants)", "FROM subject_grants WHERE rec_modified_time <= TIMESTAMP '{0}')")
+
+GRANT_STATE_CHANGES_SQL = f"""
+SELECT b.grant_id, b.entity_id, b.subject_id, b.object_type,
+  CASE WHEN a.grant_id IS NULL THEN 'added' WHEN b.is_deleted AND a.is_deleted IS NOT TRUE THEN 'deleted'
+       WHEN a.is_deleted AND b.is_deleted IS NOT TRUE THEN 'restored' ELSE 'updated' END AS change,
+  a.rec_modified_time AS old_modified, b.rec_modified_time AS new_modified, a.is_deleted AS old_deleted, b.is_deleted AS new_deleted
+FROM ({_AT_SQL.format("2026-10-01")}) b LEFT JOIN ({_AT_SQL.format("2026-01-01")}) a
+  ON a.grant_id = b.grant_id AND a.entity_id = b.entity_id AND a.subject_id = b.subject_id AND a.object_type = b.object_type
+WHERE a.grant_id IS NULL OR b.rec_modified_time > a.rec_modified_time
+"""
