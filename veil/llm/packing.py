@@ -9,6 +9,7 @@ where the n-th piece of each length goes, so every piece finds its place by its
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Callable, Iterator
 from functools import lru_cache
@@ -20,12 +21,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tiktoken.load import load_tiktoken_bpe
 
+from veil.llm.byte_bpe import cached_bpe
 from veil.sources.store import new_run_dir, write_and_reread
 
 RANKS = "byte_bpe_50k.tiktoken"
 END_OF_TEXT = {"<|endoftext|>": 50256}
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SEPARATOR = 0  # the id that ends each document
+LONG_BLANK = 50_000
 GRID = 32  # patterns of three pieces use multiples of a GRID-th of a sequence
 
 
@@ -119,9 +122,21 @@ def _encoding(rank_path: str) -> tiktoken.Encoding:
 
 
 def byte_bpe_ids(rank_path: str) -> Callable[[str], np.ndarray]:
-    """A function from a text to its token ids; the vocabulary's special string is one id."""
+    """A function from a text to its token ids; the vocabulary's special string is one id.
+
+    The regular expression of the fast encoder runs out of stack on very long white space, so texts with such a run are
+    split without one.
+    """
     encoding = _encoding(rank_path)
-    return lambda text: encoding.encode_to_numpy(text, allowed_special="all")
+
+    def encode(text: str) -> np.ndarray:
+        if len(text) > LONG_BLANK and re.search(rf"\s{{{LONG_BLANK}}}", text):
+            with open(rank_path, "rb") as ranks:
+                bpe = cached_bpe(ranks.read(), tuple(END_OF_TEXT.items()))
+            return np.frombuffer(next(bpe.encode([text])), "<u4")
+        return encoding.encode_to_numpy(text, allowed_special="all")
+
+    return encode
 
 
 def cut_documents(docs: DataFrame, rank_path: str, length: int) -> DataFrame:

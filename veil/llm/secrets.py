@@ -47,7 +47,10 @@ NAME = (
     r"(?i:passw(?:or)?d|passphrase|pwd|secret|token|api_?key|access_?key|private_?key|credentials?|auth(?!or)|bearer)"
     r"[\w\-]{0,24}\\?[\"']?[ \t]{0,3}(?::=|=>|[=:])[ \t]{0,3}"
 )
-ENDS = r"(?:[&;,.)\]}>]*+(?:[\s\"'\\]|$)|[&;,][\w.\-]*+[=:]|</?[A-Za-z])"
+# Closing signs are looked through from the first of a run only, as the others end at the same place.
+ENDS = (
+    r"(?:[\s\"'\\]|$|(?<![&;,.)\]}])(?<![^=]>)[&;,.)\]}>]++(?:[\s\"'\\]|$)|[&;,][\w.\-]*+[=:]|</?[A-Za-z])"
+)
 NAMED = (
     rf"(?<=[=:>\s\"'])(?<=(?:[=:]|=>)[ \t]{{0,3}}\\?[\"']?)(?:"
     rf"(?<={NAME}\\\")(?:(?!\\\")[^\n])++(?=\\\")"

@@ -5,13 +5,23 @@ from __future__ import annotations
 import re
 
 import pyarrow.fs as pafs
+from pyspark.sql import SparkSession
+
+
+def full_uri(spark: SparkSession, folder: str) -> str:
+    """The folder with the scheme that Spark finds it by: without one, it lies on the cluster's default file system."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toString()
+
+
+def known_scheme(uri: str) -> str:
+    """Hadoop's names of a scheme as Arrow knows it."""
+    return re.sub(r"^s3[an]://", "s3://", re.sub(r"^file:/+", "file:///", uri))
 
 
 def locate(uri: str) -> tuple[pafs.FileSystem, str]:
-    """The file system and path of a folder or file given as a path or URI (file, s3, gs, hdfs, ...)."""
-    if uri.startswith("/"):
-        return pafs.LocalFileSystem(), uri
-    return pafs.FileSystem.from_uri(re.sub(r"^file:/+", "file:///", uri))
+    """The file system and path of a folder or file given as a URI (file, s3, s3a, gs, hdfs, ...)."""
+    return pafs.FileSystem.from_uri(known_scheme(uri))
 
 
 class RangeReader:

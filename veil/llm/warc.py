@@ -23,7 +23,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from veil.llm.shared_files import RangeReader, locate
+from veil.llm.shared_files import RangeReader, full_uri, locate
 from veil.sources.store import new_run_dir, write_and_reread
 
 CAPTURE = "url_key string, page_id long, file string, offset long, length long"
@@ -190,6 +190,7 @@ def look_up(urls: DataFrame, folder: str) -> DataFrame:
 
     A URL without captures gives no row. Each task holds the sparse directory, one entry per block of captures.
     """
+    folder = full_uri(urls.sparkSession, folder)
 
     def search(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         files, path = locate(f"{folder}/directory")
@@ -213,6 +214,7 @@ def look_up(urls: DataFrame, folder: str) -> DataFrame:
 
 def archive_pages(pages: DataFrame, folder: str) -> DataFrame:
     """Archive and index all pages below `folder`, and return the block directory."""
+    folder = full_uri(pages.sparkSession, folder)
     return write_index(write_archives(pages, folder), folder)
 
 
