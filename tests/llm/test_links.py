@@ -7,7 +7,7 @@ import random
 import numpy as np
 import pytest
 
-from veil.llm import jaccard_join, nearest_neighbours, vector_dedup
+from veil.llm import grouping, jaccard_join, nearest_neighbours, vector_dedup
 
 
 def _groups(items: list, linked) -> dict:
@@ -63,6 +63,15 @@ def test_divided_clusters_keep_all_links(spark, texts):
     assert groups(1_000) == groups(10**9)
 
 
+def test_bitmaps_lose_no_match_and_drop_most_others(spark):
+    rows = spark.range(40_000).selectExpr("id AS doc_id", "'x' AS text")
+    ids = spark.range(0, 80_000, 400).selectExpr("id AS doc_id")
+    kept = {r.doc_id for r in grouping.with_possible_matches(rows, ids).collect()}
+    assert set(range(0, 40_000, 400)) <= kept and len(kept) < 5_000
+    assert grouping.with_possible_matches(rows, ids, most_bits=1 << 15).columns == rows.columns
+    assert grouping.with_possible_matches(rows, ids.limit(0)).count() == 0
+
+
 def test_empty_tables_give_no_rows(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert jaccard_join.similar_documents(docs).count() == 0

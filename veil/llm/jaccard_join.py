@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from veil.llm.grouping import connected_components, sorted_groups
+from veil.llm.grouping import connected_components, sorted_groups, with_possible_matches
 from veil.sources.store import new_run_dir, write_and_reread
 
 MIX = np.uint64(0x9E3779B97F4A7C15)  # 2**64 divided by the golden ratio, odd
@@ -254,7 +254,8 @@ def cluster_links(docs: DataFrame, clusters: DataFrame, n: int, percent: int, bl
                 roots = ids[tree_links([ngram_set(text, n) for text in group["text"]], percent)]
                 yield pd.DataFrame({"doc_id": ids[roots != ids], "other": roots[roots != ids]})
 
-    members = docs.select("doc_id", "text").join(placed, "doc_id")
+    texts = with_possible_matches(docs.select("doc_id", "text"), clusters.select(F.col("node").alias("doc_id")))
+    members = texts.join(placed, "doc_id")
     return members.repartition(*keys).sortWithinPartitions(*keys).mapInPandas(links, "doc_id long, other long")
 
 
