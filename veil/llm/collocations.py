@@ -22,9 +22,9 @@ from veil.sources.store import new_run_dir, write_and_reread
 #: Bytes as they count for phrases: ASCII letters in lower case, signs that end a piece as dots, tabs as blanks.
 FOLDED = bytes(46 if chr(b) in ".,;:!?\n\x0b\x0c\r" else 32 if b == 9 else b for b in range(256)).lower()
 #: Words that a task counts at once; the windows' words are numbered within such a lot.
-LOT_BYTES = 8_000_000
+LOT_BYTES = 6_000_000
 #: Text whose windows one task adds up.
-SHARE_BYTES = 4_000_000
+SHARE_BYTES = 2_000_000
 #: A first word's windows are dealt by their second word to so many tasks.
 SPREAD = 16
 
@@ -201,9 +201,10 @@ def mine_phrases(docs: DataFrame, longest: int = 3, least: int = 10, covered: in
     )
     kept = worst.join(longer, ["lang", "phrase"], "left").filter(f"longer IS NULL OR 100 * longer < {covered} * a")
     by_score = Window.partitionBy("lang").orderBy(F.desc("worst.score"), F.desc("a"), "phrase")
-    best = kept.withColumn("rank", F.row_number().over(by_score).cast("long")).filter(F.col("rank") <= k)
+    best = kept.withColumn("rank", F.row_number().over(by_score)).filter(F.col("rank") <= k)
     languages = counts.filter("words = 0").select("lang", F.col("f").alias("n"))
-    return best.join(languages, "lang").select("lang", "rank", "phrase", "a", "worst.l", "worst.r", "n", "worst.score")
+    rank = F.col("rank").cast("long").alias("rank")
+    return best.join(languages, "lang").select("lang", rank, "phrase", "a", "worst.l", "worst.r", "n", "worst.score")
 
 
 def document_phrases(spark: SparkSession, folder: str) -> DataFrame:
