@@ -82,3 +82,21 @@ def test_report_shows_unknown_columns_as_null_but_refuses_to_sort_by_them(rows):
         run_report(rows, Report(("name", "reviewer"), sort=(Sort("reviewer"),)))
     with pytest.raises(ValueError):
         run_report(rows, Report(("name",), sort=(Sort("n"),), distinct=True))
+
+
+def test_days_ignored_case_and_null_elements(spark):
+    schema = "id int, made timestamp_ntz, due date, kind string, keys array<string>"
+    rows = [(1, dt.datetime(2026, 6, 30, 23), dt.date(2026, 7, 1), "RISK", ["low", None]), (2, dt.datetime(2026, 7, 2), None, "Risks", ["low"]),
+            (3, dt.datetime(2026, 6, 28), dt.date(2026, 6, 28), None, None), (4, None, dt.date(2026, 7, 2), "risk", ["high"])]
+    df = spark.createDataFrame(rows, schema)
+
+    def kept(column, operator, *texts):
+        return {r.id for r in df.filter(predicate(Condition(column, operator, texts), df.schema)).collect()}
+
+    assert kept("made", "DAYS", "2", "2026-07-01T12:00:00", "UTC") == {1}
+    assert kept("made", "DAYS", "0", "2026-07-01T12:00:00", "UTC") == set()
+    assert kept("made", "DAYS", "-1", "2026-07-01T12:00:00", "UTC") == {2}
+    assert kept("due", "DAYS", "3", "2026-07-01T12:00:00", "UTC") == {1, 3}
+    assert kept("kind", "SAME", "risk") == {1, 4}
+    assert kept("kind", "OUT", "risk", "RISK") == {2, 3}
+    assert kept("keys", "OUT", "low") == {1, 4}
