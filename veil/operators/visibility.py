@@ -31,6 +31,7 @@ from veil.operators.grants import GROUP, USER, live_grant_rows, live_memberships
 from veil.operators.org import closure_of, subtree_of
 from veil.plans.joins import null_safe_in, with_existence_flag
 from veil.plans.skew import salted_join
+from veil.sources.store import new_run_dir, write_and_reread
 from veil.sources.tables import Source
 
 BRANCHES = ("type", "org", "grant")
@@ -162,8 +163,10 @@ def visible_counts(contexts: DataFrame, records: DataFrame, meta: AccessData) ->
     ``contexts`` has columns key, user, org, mode, root, permissions.  No
     (context, record) product is formed: the type branch sums per-type counts,
     the org branch sums per-(unit, type) counts over the closure, and the
-    grant branch counts each user's distinct reachable entities of its root
-    type; the org/grant overlap is removed per reachable entity.
+    grant branch takes the total of each user's largest group and adds the
+    entities that only other grants reach, so a group that holds most users
+    and most records is never expanded into pairs.  The org/grant overlap is
+    removed in the same two parts.
     """
     spark = records.sparkSession
     recs = records.select("entity_id", "object_type", "org_id")
@@ -209,21 +212,58 @@ def visible_counts(contexts: DataFrame, records: DataFrame, meta: AccessData) ->
         .select(F.col("subject_id").alias("group_id"), F.col("object_type").alias("root"), "entity_id")
         .distinct()
     )
-    via_group = salted_join(group_rows, user_groups_df, ["group_id", "root"], ["entity_id"]).select(
+    run = new_run_dir(spark, "visible_counts")
+    group_rows = write_and_reread(group_rows, f"{run}/group_grants")
+    rooted = recs.withColumnRenamed("object_type", "root").withColumnRenamed("org_id", "entity_org")
+    unit_counts = group_rows.join(rooted, ["entity_id", "root"]).groupBy("group_id", "root", "entity_org").agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    group_counts = unit_counts.groupBy("group_id", "root").agg(F.sum("n").alias("n"))
+    largest = (
+        user_groups_df.join(group_counts, ["group_id", "root"])
+        .groupBy(F.col("member_id").alias("user"), "root")
+        .agg(F.max(F.struct("n", "group_id")).alias("largest"))
+        .select("user", "root", F.col("largest.group_id").alias("largest"), F.col("largest.n").alias("n"))
+    )
+    largest = write_and_reread(largest, f"{run}/largest_groups")
+    others = user_groups_df.join(
+        largest.select(F.col("user").alias("member_id"), "root", F.col("largest").alias("group_id")),
+        ["member_id", "root", "group_id"],
+        "left_anti",
+    )
+    via_group = salted_join(group_rows, others, ["group_id", "root"], ["entity_id"]).select(
         F.col("member_id").alias("user"), "root", "entity_id"
     )
-    reach = direct.unionByName(via_group).distinct()
-    hits = reach.join(
-        recs.withColumnRenamed("object_type", "root").withColumnRenamed("org_id", "entity_org"), ["entity_id", "root"]
+    reach = (
+        direct.unionByName(via_group)
+        .distinct()
+        .join(largest.select("user", "root", F.col("largest").alias("group_id")), ["user", "root"], "left")
+        .join(group_rows, ["group_id", "root", "entity_id"], "left_anti")
     )
-    keyed = hits.join(contexts.select("key", "user", "root", "org", "mode"), ["user", "root"])
+    in_scope = contexts.select("key", "user", "root", "org", "mode")
     keyed = with_existence_flag(
-        keyed, closure, [("entity_org", "org_id"), ("org", "ancestor_id")], "in_subtree"
+        reach.join(rooted, ["entity_id", "root"]).join(in_scope, ["user", "root"]),
+        closure,
+        [("entity_org", "org_id"), ("org", "ancestor_id")],
+        "in_subtree",
     )
-    by_grant = keyed.groupBy("key").agg(
+    further = keyed.groupBy("key").agg(
         F.count(F.lit(1)).alias("by_grant"),
         F.count_if(F.col("in_subtree") & (F.col("mode") == "RBAC_ABAC")).alias("overlap"),
     )
+    group_subtrees = (
+        unit_counts.join(closure.select(F.col("org_id").alias("entity_org"), F.col("ancestor_id").alias("org")), "entity_org")
+        .groupBy(F.col("group_id").alias("largest"), "root", "org")
+        .agg(F.sum("n").alias("in_subtree"))
+    )
+    in_largest = (
+        in_scope.join(largest, ["user", "root"])
+        .join(group_subtrees, ["largest", "root", "org"], "left")
+        .select("key", F.col("n").alias("by_grant"), F.when(F.col("mode") == "RBAC_ABAC", F.col("in_subtree")).alias("overlap"))
+    )
+    by_grant = further.unionByName(in_largest).groupBy("key").agg(
+        F.sum("by_grant").alias("by_grant"), F.sum("overlap").alias("overlap")
+    )
 
     out = (
         contexts.select("key", "mode")
@@ -338,11 +378,13 @@ def governed_view_guard(spark: SparkSession, source: str, principal: str | None
 def governed_join(spark: SparkSession, source: str, principal: str | None = None) -> DataFrame:
     """Visible Engagement records joined to visible records of other types in the same unit."""
     vis = Governed(spark, source, principal).visible().filter(F.col("org_id").isNotNull())
+    # Read three times below: for both sides and for the sizes of the units.
+    vis = write_and_reread(vis.select("entity_id", "object_type", "org_id"), f"{new_run_dir(spark, 'governed_join')}/visible")
     left = vis.filter(F.col("object_type") == "Engagement").select(F.col("entity_id").alias("left_id"), "org_id")
     right = vis.filter(F.col("object_type") != "Engagement").select(
         F.col("entity_id").alias("right_id"), "org_id", F.col("object_type").alias("right_type")
     )
-    return left.join(right, "org_id").select("left_id", "right_id", "org_id", "right_type")
+    return salted_join(left, right, ["org_id"], ["left_id"]).select("left_id", "right_id", "org_id", "right_type")
 
 
 def access_review_report(spark: SparkSession, source: str, principal: str | None = None) -> DataFrame:

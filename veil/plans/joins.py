@@ -1,4 +1,4 @@
-"""Existence joins and size-checked broadcasts."""
+"""Existence joins and membership in lists."""
 
 from __future__ import annotations
 
@@ -24,17 +24,6 @@ def with_existence_flag(left: DataFrame, keys: DataFrame, pairs: list[tuple[str,
     return joined.withColumn(flag, F.coalesce(F.col(marker), F.lit(False))).drop(marker, *tmp)
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
-    """Broadcast ``df`` only when a bounded count shows at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows; beyond the bound the frame is
-    returned unchanged and the planner uses a shuffle join.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def null_safe_in(value: Column, items: list) -> Column:
     """``value IN items`` over Python literals, with NULL items dropped (they match nothing)."""
     kept = [i for i in items if i is not None]
