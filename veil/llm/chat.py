@@ -84,22 +84,28 @@ def format_turns(turns: DataFrame, template: ChatTemplate = DEFAULT_TEMPLATE) ->
 
 
 class _Digest:
-    """What the formatted text of one conversation says when it is read back, piece by piece."""
+    """What the formatted text of one conversation says when it is read back.
 
-    def __init__(self, conv_id: int):
+    The text arrives in pieces whose borders mean nothing: turns are found by the template's control strings alone. Only
+    text that no closing string has ended yet is held.
+    """
+
+    def __init__(self, conv_id: int, template: ChatTemplate):
         self.conv_id, self.n_turns, self.valid = conv_id, 0, True
+        self.template, self.end, self.waiting = template, template.closing.rstrip(), ""
         self.turns, self.loss = hashlib.sha256(), hashlib.sha256()
         self.loss_chars = self.formatted_chars = 0
 
-    def add(self, formatted: str, loss: list[tuple[int, int]], valid: bool, template: ChatTemplate) -> None:
-        head, _, rest = formatted.removeprefix(template.opening).partition(template.after_role)
-        text = unescape(rest.removesuffix(template.closing))
-        self.turns.update(f"{unescape(head)}\n{text}\n".encode("utf-8", "surrogatepass"))
+    def add(self, formatted: str, loss: list[tuple[int, int]], valid: bool) -> None:
+        *ended, self.waiting = (self.waiting + formatted).split(self.end)
+        for turn in ended:
+            role, _, text = turn.partition(self.template.opening)[2].partition(self.template.after_role)
+            self.turns.update(f"{unescape(role)}\n{unescape(text)}\n".encode("utf-8", "surrogatepass"))
+        self.n_turns += len(ended)
         for first, last in loss:
             counted = unescape(formatted[first:last])
             self.loss.update(counted.encode("utf-8", "surrogatepass"))
             self.loss_chars += len(counted)
-        self.n_turns += 1
         self.formatted_chars += len(formatted)
         self.valid &= valid
 
@@ -111,7 +117,7 @@ class _Digest:
 
 
 def read_back(formatted: DataFrame, template: ChatTemplate = DEFAULT_TEMPLATE, together: bool = False) -> DataFrame:
-    """Parse formatted turns again and digest each conversation.
+    """Parse the formatted text of whole conversations again and digest each one.
 
     Columns: conv_id, n_turns, turns_sha256 (role, line end, text, line end of each turn), loss_chars, loss_sha256 (all
     text under the loss mask), formatted_chars, valid. A digest needs the turns of a conversation in order, so they are
@@ -130,8 +136,8 @@ def read_back(formatted: DataFrame, template: ChatTemplate = DEFAULT_TEMPLATE, t
                 if current is None or current.conv_id != conv_id:
                     if current:
                         done.append(current.row())
-                    current = _Digest(conv_id)
-                current.add(text, [(first, last)] if first >= 0 else [], valid, template)
+                    current = _Digest(conv_id, template)
+                current.add(text, [(first, last)] if first >= 0 else [], valid)
             yield pd.DataFrame(done, columns=columns)
         if current:
             yield pd.DataFrame([current.row()], columns=columns)

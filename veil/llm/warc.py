@@ -160,35 +160,22 @@ def _read_block(reader: RangeReader, file: str, offset: int, length: int) -> lis
     return [json.loads(line) for line in gzip.decompress(reader.read(file, offset, length)).splitlines()]
 
 
-def _read_records(reader: RangeReader, captures: list[list]) -> list[tuple]:
+def _read_records(reader: RangeReader, captures: list[list]) -> pd.DataFrame:
     """The records of captures, file by file in the order of their offsets."""
     places = sorted((file, offset, length) for _, _, file, offset, length in captures)
-    return [_parse(gzip.decompress(reader.read(*place))) for place in places]
-
-
-def read_archives(directory: DataFrame) -> DataFrame:
-    """Every archived page, found through the index: a row per capture. An empty index gives no rows."""
-
-    def read(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        reader = RangeReader()
-        for frame in frames:
-            for file, offset, length in frame.itertuples(index=False):
-                rows = _read_records(reader, _read_block(reader, file, offset, length))
-                yield pd.DataFrame(rows, columns=PAGE_COLUMNS).astype({"refers_to": "Int64", "digest_matches": "boolean"})
-        reader.close()
-
-    # Blocks are a few rows that stand for much reading, so their number of tasks is set here and not by their size.
-    blocks = directory.select("file", "offset", "length").repartition(max(1, directory.count() // 4), "file", "offset")
-    return blocks.mapInPandas(read, PAGE)
+    rows = [_parse(gzip.decompress(reader.read(*place))) for place in places]
+    return pd.DataFrame(rows, columns=PAGE_COLUMNS).astype({"refers_to": "Int64", "digest_matches": "boolean"})
 
 
 PAGE_COLUMNS = [column.split()[0] for column in PAGE.split(", ")]
 
 
-def look_up(urls: DataFrame, folder: str) -> DataFrame:
-    """The archived pages of the given URLs (a column `url`), by binary search in the stored directory.
+def look_up(urls: DataFrame, folder: str, tasks: int | None = None) -> DataFrame:
+    """The archived pages of the given URLs (a column `url`): a row per capture, none for a URL without captures.
 
-    A URL without captures gives no row. Each task holds the sparse directory, one entry per block of captures.
+    A binary search in the stored directory finds the blocks that may hold a URL. Each such block is then read once, in one
+    of `tasks` tasks, so a URL with very many captures spreads over tasks. A searching task holds the sparse directory, one
+    entry per block of captures. A NULL URL finds the pages without URL.
     """
     folder = full_uri(urls.sparkSession, folder)
 
@@ -196,20 +183,32 @@ def look_up(urls: DataFrame, folder: str) -> DataFrame:
         files, path = locate(f"{folder}/directory")
         blocks = pq.read_table(path, filesystem=files).to_pandas().sort_values(["first_key", "last_key"])
         first, last = (blocks[c].to_numpy(object) for c in ("first_key", "last_key"))
+        places = blocks[["file", "offset", "length"]]
+        for frame in frames:
+            keys = frame["key"].to_numpy(object)
+            start, end = np.searchsorted(last, keys), np.searchsorted(first, keys, side="right")
+            for some in np.array_split(np.arange(len(keys)), len(keys) // 1000 + 1):
+                n = np.maximum(end[some] - start[some], 0)
+                block = np.repeat(start[some] - np.cumsum(n) + n, n) + np.arange(n.sum())
+                yield places.iloc[block].assign(key=np.repeat(keys[some], n))
+
+    def read(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         reader = RangeReader()
+        place, captures = None, {}
         for frame in frames:
-            keys = set(frame["key"])
-            needed = {
-                b for key in keys for b in range(np.searchsorted(last, key), np.searchsorted(first, key, side="right"))
-            }
-            for b in sorted(needed):
-                captures = _read_block(reader, *blocks.iloc[b][["file", "offset", "length"]])
-                rows = _read_records(reader, [c for c in captures if c[0] in keys])
-                yield pd.DataFrame(rows, columns=PAGE_COLUMNS).astype({"refers_to": "Int64", "digest_matches": "boolean"})
+            for wanted, keys in frame.groupby(["file", "offset", "length"], sort=False)["key"]:
+                if wanted != place:
+                    place, captures = wanted, {}
+                    for capture in _read_block(reader, *wanted):
+                        captures.setdefault(capture[0], []).append(capture)
+                yield _read_records(reader, [c for key in keys for c in captures.get(key, [])])
         reader.close()
 
     keys = urls.select(url_key(F.col("url")).alias("key")).distinct()
-    return keys.mapInPandas(search, PAGE)
+    found = keys.mapInPandas(search, "file string, offset long, length long, key string")
+    # Blocks are a few rows that stand for much reading, so the caller may set the number of tasks.
+    spread = found.repartition(tasks, "file", "offset") if tasks else found.repartition("file", "offset")
+    return spread.sortWithinPartitions("file", "offset").mapInPandas(read, PAGE)
 
 
 def archive_pages(pages: DataFrame, folder: str) -> DataFrame:
@@ -219,5 +218,7 @@ def archive_pages(pages: DataFrame, folder: str) -> DataFrame:
 
 
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
-    """Archive the whole pages table, then read every page back from the archives."""
-    return read_archives(archive_pages(spark.read.parquet(f"{folder}/pages.parquet"), new_run_dir(spark, "warc")))
+    """Archive the whole pages table, then look every page up by its URL and read it back from the archives."""
+    pages, archive = spark.read.parquet(f"{folder}/pages.parquet"), new_run_dir(spark, "warc")
+    blocks = archive_pages(pages, archive).count()
+    return look_up(pages, archive, tasks=blocks // 4 + 1)
