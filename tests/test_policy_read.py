@@ -145,6 +145,20 @@ def test_governed_reads_hide_some_rows(spark, own_folder, table, visible):
     assert sorted(r.id for r in pr.governed_table(spark, own_folder, table, "p1").collect()) == visible
 
 
+def test_a_time_is_compared_as_the_declared_date(spark, own_folder, tmp_path):
+    """Of twenty days from 2 January on, nine lie before the 11th; the column holds times, the parameter is a date."""
+    days = spark.range(1, 21).selectExpr("id", "timestamp_ntz'2020-01-01 15:00:00' + make_dt_interval(id) AS at")
+    registry = policy.PolicyRegistry(spark, own_folder, "p1")
+    policies = [(1, "days", "TABLE", "days", "before_day", ["account users"], [], 1, "TAG_POLICY", [("day", "threshold", None, None)])]
+    changed = policy.PolicyRegistry(
+        spark, own_folder, "p1", policies=spark.createDataFrame(policies, registry.policies.schema),
+        tags=spark.createDataFrame([("days", "at", "threshold", "LineItem")], registry.tags.schema),
+    )
+    functions = {"before_day": pr.FilterFunction((("d", "date"),), "d < DATE'2020-01-11'")}
+    seen = pr.governed_table(spark, own_folder, "days", registry=changed, data=days, functions=functions)
+    assert sorted(r.id for r in seen.collect()) == list(range(1, 10)) and seen.columns == ["id", "at"]
+
+
 @pytest.mark.parametrize(
     "table, error", [("short", "WRONG_ARGUMENT_COUNT"), ("double", "AMBIGUOUS_BINDING"), ("twice", "MULTIPLE_ROW_FILTERS")]
 )

@@ -9,6 +9,8 @@ which column or literal each argument binds to.  The data is then read once:
 * a tag row filter maps (id, type, org) from the bound columns or literals
   and applies the attribute-based row filter of ``visibility``; a typed
   filter maps the raw type column to its object type first;
+* a filter function with declared parameters is a condition over them; each
+  bound column or literal is converted to its parameter's type first;
 * a threshold filter keeps rows whose bound value reaches the smallest
   numeric threshold granted to the principal's user for the bound type;
 * a table no applicable policy covers, or one whose policy binds no column
@@ -17,6 +19,7 @@ which column or literal each argument binds to.  The data is then read once:
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -39,6 +42,17 @@ TYPED_FILTER = "row_filter_typed"
 _ORIGINAL = "__row"
 
 
+@dataclass(frozen=True)
+class FilterFunction:
+    """A row filter of one's own: parameters (name, type) in the order of a policy's arguments, and an SQL condition.
+
+    A time bound to a DATE parameter is compared as its date. A value that can't be converted counts as NULL.
+    """
+
+    parameters: tuple[tuple[str, str], ...]
+    condition: str
+
+
 class PolicyReadError(RuntimeError):
     """A read the governing policy makes fail; ``error_class`` names why."""
 
@@ -76,10 +90,25 @@ def _arg(bindings: dict, alias: str) -> Column:
     return F.lit(literal).cast("string")
 
 
-def apply_policy(data: DataFrame, policy, bindings: dict, g: Governed) -> DataFrame:
+def _declared(data: DataFrame, policy, bindings: dict, function: FilterFunction) -> DataFrame:
+    """Rows of ``data`` for which the condition of ``function`` holds over the policy's arguments."""
+    arguments = []
+    for arg, (name, kind) in zip(policy.args, function.parameters, strict=True):
+        column, literal = bindings.get(arg.alias, (None, None))
+        value = F.lit(literal) if column is None else F.col(f"`{column}`")
+        arguments.append(value.try_cast(kind).alias(name))
+    row = F.struct(*[F.col(f"`{c}`") for c in data.columns]).alias(_ORIGINAL)
+    return data.select(row, *arguments).filter(F.expr(function.condition)).select(f"{_ORIGINAL}.*")
+
+
+def apply_policy(
+    data: DataFrame, policy, bindings: dict, g: Governed, functions: dict[str, FilterFunction] | None = None
+) -> DataFrame:
     """Rows of ``data`` passing ``policy`` (a policy row) with its argument ``bindings``; columns unchanged."""
     if policy.mechanism == NATIVE:
         return data.filter(F.expr(policy.function_name))
+    if functions and policy.function_name in functions:
+        return _declared(data, policy, bindings, functions[policy.function_name])
     cols = data.columns
     wrapped = data.select(F.struct(*[F.col(f"`{c}`") for c in cols]).alias(_ORIGINAL), *[F.col(f"`{c}`") for c in cols])
     raw_type = _arg(bindings, "type")
@@ -104,11 +133,13 @@ def governed_table(
     registry: PolicyRegistry | None = None,
     data: DataFrame | None = None,
     governed: Governed | None = None,
+    functions: dict[str, FilterFunction] | None = None,
 ) -> DataFrame:
     """Rows of ``table`` that the principal may see under its governing policy; columns unchanged.
 
     Raises ``PolicyReadError`` when the policies make the read fail.  ``registry`` holds other policies or tags than the
-    stored ones, ``data`` the table's rows if they aren't in the folder, and ``governed`` other access metadata.
+    stored ones, ``data`` the table's rows if they aren't in the folder, ``governed`` other access metadata, and
+    ``functions`` the filter functions, by name, that policies call besides the built-in ones.
     """
     if registry is None:
         registry = PolicyRegistry(spark, source, principal)
@@ -118,7 +149,8 @@ def governed_table(
     data = Source(spark, source).table(table) if data is None else data
     if plan["outcome"] == "open":
         return data
-    return apply_policy(data, plan["policy"], plan["bindings"], governed or Governed(spark, source, registry.principal))
+    governed = governed or Governed(spark, source, registry.principal)
+    return apply_policy(data, plan["policy"], plan["bindings"], governed, functions)
 
 
 def without_schema_policies(spark: SparkSession, source: str, principal: str | None = None) -> PolicyRegistry:
@@ -241,39 +273,48 @@ WHERE l.l_quantity >= t.threshold
 )
 
 
-# The type each row-filter argument is compared as.
+# The type each argument of the built-in row filters is compared as.
 ARGUMENT_TYPES = {"id": "string", "type": "string", "org": "string", "value": "double"}
 
 
-def policy_type_coercion(spark: SparkSession, source: str) -> DataFrame:
+def policy_type_coercion(spark: SparkSession, source: str, functions: dict[str, FilterFunction] | None = None) -> DataFrame:
     """For every tag-policy argument bound to a column: the column's type, the type the filter
     compares it as, how the value is converted, and how many stored values fail that conversion.
 
-    Each tagged table is scanned once, for all of its bound columns together.
+    ``functions`` declares the parameter types of filter functions besides the built-in ones. Each tagged table is scanned
+    once, for all of its bound columns together.
     """
     s = Source(spark, source)
     r = PolicyRegistry(spark, source)
     bound = (
         bind(r.policies, r.tags, r.keys)
         .filter(F.col("column_name").isNotNull())
-        .select("policy_id", "table_name", "alias", "column_name")
+        .select("policy_id", "table_name", "alias", "column_name", "position")
         .distinct()
+        .join(r.policies.select("policy_id", "function_name"), "policy_id")
         .collect()
     )
+
+    def compared_as(b) -> str:
+        function = (functions or {}).get(b.function_name)
+        if function is None:
+            return ARGUMENT_TYPES.get(b.alias, "string")
+        return function.parameters[b.position - 1][1]
+
     by_table: dict = {}
     for b in bound:
         by_table.setdefault(b.table_name, []).append(b)
     rows = []
     for table, args in sorted(by_table.items()):
         if not s.has(table):
-            rows.extend((b.policy_id, table, b.alias, b.column_name, None, ARGUMENT_TYPES.get(b.alias), "missing_table", None)
+            rows.extend((b.policy_id, table, b.alias, b.column_name, None, compared_as(b), "missing_table", None)
                         for b in args)
             continue
         data = s.table(table)
         types = {f.name: f.dataType.simpleString() for f in data.schema.fields}
         checks, present = [], []
         for i, b in enumerate(args):
-            want = ARGUMENT_TYPES.get(b.alias, "string")
+            want = compared_as(b)
             if b.column_name not in types:
                 continue
             c = F.col(f"`{b.column_name}`")
@@ -282,7 +323,7 @@ def policy_type_coercion(spark: SparkSession, source: str) -> DataFrame:
             present.append(i)
         counts = data.agg(*checks).first() if checks else None
         for i, b in enumerate(args):
-            want = ARGUMENT_TYPES.get(b.alias, "string")
+            want = compared_as(b)
             have = types.get(b.column_name)
             if have is None:
                 rows.append((b.policy_id, table, b.alias, b.column_name, None, want, "missing_column", None))
