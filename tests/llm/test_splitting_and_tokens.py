@@ -15,7 +15,8 @@ from veil.llm import byte_bpe, token_counts
 from veil.llm.packing import SPLIT_PATTERN
 
 PARTS = ["'s", "'", "t", "re", "'ve", "ll", " ", "  ", "\n", "\t", "a", "é", "1", "٣", "!", "…", "　", "😀", "'S", "Σ", "\x85",
-         "\x1c", "<|endoftext|>", "字", "ß", "é", "²", "x" * 70, "hello", "World", "\0"]  # made up for the test
+         "\x1c", "<|endoftext|>", "字", "ß", "é", "²", "x" * 70, "hello", "World", "\0",
+         "\ua7cb", "\ua7dc", "\U00013808", "\U00010d50"]  # made up for the test
 
 
 @pytest.fixture(scope="module")
@@ -32,6 +33,16 @@ def test_ids_are_those_of_the_library_and_decode_to_the_text(texts):
         assert bpe.decode(ids) == text.encode()
 
 
+def test_parts_of_a_text_decode_by_their_offsets(texts):
+    bpe = byte_bpe.ByteBpe(byte_bpe.tokenizer_file(byte_bpe.MULTILINGUAL_RANKS))
+    rng = random.Random(5)
+    for text, encoded in zip(texts, bpe.encode_with_offsets(texts), strict=True):
+        raw = text.encode()
+        start, end = sorted(rng.choices(range(len(raw) + 2), k=2))
+        assert bpe.decode_range(encoded, start, end) == raw[start:end]
+        assert bpe.decode(encoded.ids) == bpe.decode_range(encoded, 0, len(raw)) == raw
+
+
 def test_special_strings_are_one_id():
     bpe = byte_bpe.ByteBpe(byte_bpe.tokenizer_file("byte_bpe_50k.tiktoken"), {"<|endoftext|>": 50256})
     library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))

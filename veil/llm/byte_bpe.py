@@ -9,6 +9,7 @@ import os
 import struct
 from collections.abc import Iterator
 from functools import lru_cache
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -26,6 +27,7 @@ def tokenizer_file(name: str, folder: str | None = None) -> bytes:
 
 
 NO_RANK = 1 << 40
+DECODED_AT_ONCE = 1 << 16  # bytes
 
 
 def merge_pairs(symbols: list[bytes], ranks: dict[bytes, int]) -> list[bytes]:
@@ -88,6 +90,14 @@ class PieceIds(dict):
         return packed
 
 
+class Encoded(NamedTuple):
+    """A text's ids, and where each of its pieces begins, in bytes of the text and in ids. Both end with the total."""
+
+    ids: bytes
+    byte_at: np.ndarray
+    id_at: np.ndarray
+
+
 class ByteBpe:
     """Encoder and decoder for a vocabulary given as ranks of byte strings.
 
@@ -110,13 +120,26 @@ class ByteBpe:
                 yield from self._encode_plain(batch)
 
     def _encode_plain(self, texts: list[str]) -> Iterator[bytes]:
+        for first, end, _, ids in self._pieces(texts):
+            yield b"".join(ids[first:end])
+
+    def _pieces(self, texts: list[str]) -> Iterator[tuple[int, int, list[bytes], list[bytes]]]:
+        """For each text, its range in the list of all pieces and in that of their ids."""
         pieces, ends = space_joining_splitter().split(texts)
         ids = list(map(self.pieces.__getitem__, pieces))
         first = 0
         for end in ends.tolist():
-            yield b"".join(ids[first:end])
+            yield first, end, pieces, ids
             first = end + 1
 
+    def encode_with_offsets(self, texts: list[str]) -> Iterator[Encoded]:
+        """The ids of each text with the offsets of its pieces, for decoding parts of it. Special strings are plain text."""
+        for begin, stop in text_batches(texts):
+            for first, end, pieces, ids in self._pieces(texts[begin:stop]):
+                sizes = [np.fromiter(map(len, x[first:end]), np.int64, end - first) for x in (pieces, ids)]
+                byte_at, id_at = (np.concatenate([[0], np.cumsum(n)]) for n in sizes)
+                yield Encoded(b"".join(ids[first:end]), byte_at, id_at // 4)
+
     def _encode_with_specials(self, text: str) -> bytes:
         for special, i in self.specials.items():
             if special in text:
@@ -127,6 +150,16 @@ class ByteBpe:
     def decode(self, ids: bytes) -> bytes:
         return b"".join(map(self.bytes_of.__getitem__, np.frombuffer(ids, "<u4").tolist()))
 
+    def decode_range(self, text: Encoded, start: int, end: int) -> bytes:
+        """Bytes `start` to `end` of a text. Only the ids of the pieces that hold them are decoded."""
+        end = min(end, int(text.byte_at[-1]))
+        if start >= end:
+            return b""
+        first = int(np.searchsorted(text.byte_at, start, "right")) - 1
+        last = int(np.searchsorted(text.byte_at, end))
+        part = self.decode(text.ids[4 * text.id_at[first] : 4 * text.id_at[last]])
+        return part[start - text.byte_at[first] : end - text.byte_at[first]]
+
 
 @lru_cache(maxsize=2)
 def cached_bpe(rank_file: bytes, specials: tuple[tuple[str, int], ...] = ()) -> ByteBpe:
@@ -150,7 +183,7 @@ def encode_texts(docs: DataFrame, rank_file: bytes) -> DataFrame:
 
 
 def encode_and_decode(docs: DataFrame, rank_file: bytes) -> DataFrame:
-    """Encode every document, decode its ids again, and give the digests of both.
+    """Encode every document, decode its ids again range by range, and give the digests of both.
 
     Columns: doc_id, n_tokens, ids_sha256 (of the ids as little-endian 32-bit integers), decoded_sha256 (of the
     decoded bytes), and round_trip: whether the decoded bytes are the text. A NULL text counts as empty and gives no
@@ -163,10 +196,12 @@ def encode_and_decode(docs: DataFrame, rank_file: bytes) -> DataFrame:
         for frame in frames:
             texts = frame["text"].fillna("").tolist()
             rows = []
-            for text, ids in zip(texts, bpe.encode(texts)):
-                decoded = bpe.decode(ids)
-                same = decoded == text.encode("utf-8", "surrogatepass")
-                rows.append((len(ids) // 4, hashlib.sha256(ids).hexdigest(), hashlib.sha256(decoded).hexdigest(), same))
+            for text, encoded in zip(texts, bpe.encode_with_offsets(texts)):
+                decoded = hashlib.sha256()
+                for start in range(0, int(encoded.byte_at[-1]), DECODED_AT_ONCE):
+                    decoded.update(bpe.decode_range(encoded, start, start + DECODED_AT_ONCE))
+                same = decoded.digest() == hashlib.sha256(text.encode("utf-8", "surrogatepass")).digest()
+                rows.append((len(encoded.ids) // 4, hashlib.sha256(encoded.ids).hexdigest(), decoded.hexdigest(), same))
             out = pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256", "round_trip"])
             out.insert(0, "doc_id", frame["doc_id"].to_numpy())
             yield out

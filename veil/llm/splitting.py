@@ -9,34 +9,42 @@ composition table gives the state before every character of a whole batch of tex
 from __future__ import annotations
 
 import sys
-import unicodedata
 from functools import lru_cache
 
 import numpy as np
+import tiktoken
 
 # Classes of code points. END stands between two texts of a batch.
 LETTER, NUMBER, SPACE, OTHER_SPACE, OTHER, END = range(6)
 END_OF_TEXT = sys.maxunicode + 1
 
-# Code points with the White_Space property.
-WHITE_SPACE = (*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)
-
 # Symbols beyond the classes: an apostrophe that could open a contraction of two or of three characters, and
 # white space that is the last before a visible character.
 SHORT_CONTRACTION, LONG_CONTRACTION, LAST_SPACE, LAST_OTHER_SPACE = range(6, 10)
 SYMBOLS = 10
 
 
+def _matching(pattern: str) -> np.ndarray:
+    """All code points that match a class pattern of the tokenizers' regular expressions."""
+    every = np.r_[0:0xD800, 0xE000:END_OF_TEXT].astype("<u4").tobytes().decode("utf-32-le")
+    single_bytes = {bytes([b]): b for b in range(256)}
+    matcher = tiktoken.Encoding("class", pat_str=pattern, mergeable_ranks=single_bytes, special_tokens={})
+    matched = matcher.decode_bytes(matcher.encode_ordinary(every))  # what doesn't match is left out
+    return np.frombuffer(matched.decode().encode("utf-32-le"), "<u4")
+
+
 @lru_cache(maxsize=1)
 def code_point_classes() -> np.ndarray:
-    """The class of every code point, and END at the place after the last one."""
-    by_category = {"L": LETTER, "N": NUMBER}
-    classes = np.fromiter(
-        (by_category.get(unicodedata.category(chr(c))[0], OTHER) for c in range(END_OF_TEXT)), np.uint8, END_OF_TEXT
-    )
-    classes[list(WHITE_SPACE)] = OTHER_SPACE
+    """The class of every code point, and END at the place after the last one.
+
+    The classes come from the tokenizer library, whose version of Unicode may know more characters than Python's.
+    """
+    classes = np.full(END_OF_TEXT + 1, OTHER, np.uint8)
+    for pattern, number in ((r"\p{L}", LETTER), (r"\p{N}", NUMBER), (r"\s", OTHER_SPACE)):
+        classes[_matching(pattern)] = number
     classes[0x20] = SPACE
-    return np.append(classes, np.uint8(END))
+    classes[END_OF_TEXT] = END
+    return classes
 
 
 class TransitionScan:

@@ -8,6 +8,7 @@ reads a word byte by byte and adds, at each transition, by how many tokens the c
 from __future__ import annotations
 
 import json
+import sys
 import unicodedata
 from collections.abc import Iterator
 from functools import lru_cache
@@ -16,13 +17,13 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import normalizers
 
 from veil.llm.byte_bpe import merge_pairs, tokenizer_file
-from veil.llm.splitting import WHITE_SPACE, text_batches, word_splitter
+from veil.llm.splitting import OTHER_SPACE, SPACE, code_point_classes, text_batches, word_splitter
 
 WORD_VOCABULARY = "word_bpe_49k.json"
 END_OF_PART = "\n"  # white space has no tokens and keeps the two sides of a special string apart
-BLANKS = frozenset(map(chr, WHITE_SPACE))
 WORD_END = b"\xff"  # never occurs in UTF-8
 
 
@@ -34,6 +35,14 @@ def printable_bytes() -> dict[str, int]:
     return {chr(b): b for b in own} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
+@lru_cache(maxsize=1)
+def newer_lower_case() -> dict[str, str]:
+    """Lower-case forms that the tokenizer library knows and Python's older version of Unicode doesn't."""
+    every = [chr(c) for c in range(0x80, sys.maxunicode + 1) if not 0xD800 <= c < 0xE000]
+    lower = normalizers.Lowercase().normalize_str("\n".join(every)).split("\n")
+    return {a: b for a, b in zip(every, lower, strict=True) if a.lower() != b}
+
+
 class CountingTransducer:
     """Counts the tokens that byte-pair merging leaves of a word.
 
@@ -109,7 +118,8 @@ class WordCounts(dict):
         self.transducer, self.most = transducer, most
 
     def __missing__(self, word: bytes) -> int:
-        blank = word.decode("utf-8", "surrogatepass")[0] in BLANKS  # a piece is all white space or has none
+        first = ord(word.decode("utf-8", "surrogatepass")[0])
+        blank = code_point_classes()[first] in (SPACE, OTHER_SPACE)  # a piece is all white space or has none
         found = 0 if blank else self.transducer.count(word)
         if len(self) >= self.most:
             self.clear()
@@ -136,7 +146,11 @@ class TokenCounter:
     @staticmethod
     def _normal(text: str) -> str:
         text = unicodedata.normalize("NFC", text)
-        return text.replace("Σ", "σ").lower()  # each character by itself, so a final sigma gets no form of its own
+        text = text.replace("Σ", "σ").lower()  # each character by itself, so a final sigma gets no form of its own
+        if not text.isascii():
+            for upper, lower in newer_lower_case().items():
+                text = text.replace(upper, lower)
+        return text
 
     def count(self, texts: list[str]) -> np.ndarray:
         out = np.zeros(len(texts), np.int64)
