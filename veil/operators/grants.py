@@ -56,14 +56,11 @@ def user_reach(subject_grants: DataFrame, role_grants: DataFrame, group_members:
 
     Group grants are first reduced to distinct (group, type, entity), then
     joined to live memberships with hot groups salted, so an all-staff group
-    does not land in one task.
+    does not land in one task.  One aggregation then merges both ways.
     """
     live = live_grant_rows(subject_grants, role_grants)
-    direct = (
-        live.filter(F.col("subject_type") == USER)
-        .select(F.col("subject_id").alias("user_id"), "object_type", "entity_id")
-        .distinct()
-        .withColumn("via_user", F.lit(True))
+    direct = live.filter(F.col("subject_type") == USER).select(
+        F.col("subject_id").alias("user_id"), "object_type", "entity_id", F.lit(True).alias("direct")
     )
     group_rows = (
         live.filter(F.col("subject_type") == GROUP)
@@ -71,19 +68,11 @@ def user_reach(subject_grants: DataFrame, role_grants: DataFrame, group_members:
         .distinct()
     )
     members = live_memberships(group_members)
-    via_group = (
-        salted_join(group_rows, members, ["group_id"], ["object_type", "entity_id"])
-        .select(F.col("member_id").alias("user_id"), "object_type", "entity_id")
-        .distinct()
-        .withColumn("via_group", F.lit(True))
-    )
-    both = direct.join(via_group, ["user_id", "object_type", "entity_id"], "full")
-    return both.select(
-        "user_id",
-        "object_type",
-        "entity_id",
-        F.when(F.col("via_user") & F.col("via_group"), "both").when(F.col("via_user"), "user").otherwise("group").alias("via"),
+    via_group = salted_join(group_rows, members, ["group_id"], ["object_type", "entity_id"]).select(
+        F.col("member_id").alias("user_id"), "object_type", "entity_id", F.lit(False).alias("direct")
     )
+    via = F.when(~F.max("direct"), "group").when(F.min("direct"), "user").otherwise("both")
+    return direct.unionByName(via_group).groupBy("user_id", "object_type", "entity_id").agg(via.alias("via"))
 
 
 def orphan_reasons(subject_grants: DataFrame, role_grants: DataFrame, group_members: DataFrame) -> DataFrame:

@@ -1,9 +1,8 @@
 """Organisation tree: live edges, ancestor closure and subtrees.
 
-The subtree of one unit is computed breadth first: each round follows one
-more edge from the pairs found in the previous round and keeps only pairs not
-seen before, so the first round that reaches a pair gives its least depth,
-and self-loops and cycles stop producing new pairs (the loop ends).
+The subtree of one unit is computed breadth first, several levels to a job.
+Each level keeps one row per pair with its least depth, so nothing multiplies
+where units have several parents, and self-loops and cycles add no pairs.
 
 The closure of the whole tree is computed by path doubling: each round joins
 the pairs found so far with themselves, so after k rounds every pair joined
@@ -22,6 +21,11 @@ from veil.sources.store import checkpoint_root, new_run_dir, write_and_reread
 from veil.sources.tables import Source
 
 
+# Levels of a subtree that the first job and each later one follow.
+FIRST_HOPS = 2
+HOPS_PER_JOB = 8
+
+
 def edges_not_deleted(org_units: DataFrame) -> DataFrame:
     """Distinct (org_id, parent_org_id) of rows whose flag is not true (NULL counts as live)."""
     return (
@@ -37,31 +41,35 @@ def edges_confirmed_live(org_units: DataFrame) -> DataFrame:
 
 
 def reach(edges: DataFrame, seeds: DataFrame) -> DataFrame:
-    """All (start, node, depth) with node reachable from start by following ``edges`` (src -> dst).
+    """All (start, node, depth) with node reachable from start by following ``edges`` (src -> dst), least depth.
 
-    ``seeds`` holds (start, node) pairs at depth 0.  Self-loops are ignored;
-    cycles end because only unseen pairs advance.
+    ``seeds`` holds (start, node) pairs at depth 0.  A job follows several
+    edges at once, few at first as most units have no units below them.  The
+    loop ends when no node is as deep as the edges followed so far; self-loops
+    and cycles only lead to nodes already known at a lesser depth.
     """
     spark = edges.sparkSession
     checkpoint_root(spark)
-    step = edges.filter(F.col("src") != F.col("dst")).select("src", "dst").distinct()
-    found = seeds.select("start", "node").distinct().withColumn("depth", F.lit(0)).checkpoint()
-    frontier = found
-    depth = 0
+    step = edges.filter(F.col("src") != F.col("dst")).select("src", "dst").distinct().checkpoint()
+    found = seeds.select("start", "node").distinct().withColumn("depth", F.lit(0))
+    stay = F.struct("node", "depth")
+    go_on = F.struct(F.col("dst").alias("node"), (F.col("depth") + 1).alias("depth"))
+    followed = 0
     while True:
-        depth += 1
-        nxt = (
-            frontier.join(step, frontier["node"] == step["src"])
-            .select(frontier["start"], step["dst"].alias("node"))
-            .distinct()
-            .join(found, ["start", "node"], "left_anti")
-            .withColumn("depth", F.lit(depth))
-            .checkpoint()
-        )
-        if nxt.isEmpty():
+        hops = HOPS_PER_JOB if followed else FIRST_HOPS
+        for _ in range(hops):
+            found = (
+                found.join(step, found["node"] == step["src"], "left")
+                .select("start", F.inline(F.array(stay, go_on)))
+                .filter(F.col("node").isNotNull())
+                .groupBy("start", "node")
+                .agg(F.min("depth").alias("depth"))
+            )
+        found = found.checkpoint()
+        followed += hops
+        deepest = found.agg(F.max("depth")).first()[0]
+        if deepest is None or deepest < followed:
             return found
-        found = found.unionByName(nxt)
-        frontier = nxt
 
 
 def _nodes(edges: DataFrame) -> DataFrame:

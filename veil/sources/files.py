@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-# A comma outside double quotes (an even number of quotes follows it to the end of the line).
-_FIELD_SEP = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# A quoted part of a reversed line. Quotes pair up from the line's end, and one left over opens its first part.
+_QUOTED = r'"[^"]*(?:"|\z)'
 # Column separator for reading a line whole: a character that never occurs in text files.
 _WHOLE_LINE = "\u0001"
 
@@ -21,8 +21,8 @@ def read_positional_csv(spark: SparkSession, path: str, names: list[str]) -> Dat
     """Rows of the CSV files at ``path`` with fields named by position, plus ``accepted`` and ``file``.
 
     The first line of each file is a header whose names are not trusted and
-    not used.  Each line is read whole. Its fields are counted with a
-    quote-aware split, then parsed with the CSV rules (quotes, doubled
+    not used.  Each line is read whole. Its fields are counted by the commas
+    outside quotes, then parsed with the CSV rules (quotes, doubled
     quotes). A row is accepted when it has exactly ``len(names)`` fields.
     Rejected rows keep what could be parsed.
     """
@@ -34,7 +34,8 @@ def read_positional_csv(spark: SparkSession, path: str, names: list[str]) -> Dat
         .csv(path)
     )
     ddl = ", ".join(f"`{n}` STRING" for n in names)
-    fields = F.size(F.split(F.coalesce(F.col("line"), F.lit("")), _FIELD_SEP, -1))
+    unquoted = F.regexp_replace(F.reverse(F.coalesce(F.col("line"), F.lit(""))), _QUOTED, "")
+    fields = F.length(unquoted) - F.length(F.replace(unquoted, F.lit(","), F.lit(""))) + 1
     parsed = F.from_csv(F.col("line"), ddl, {"mode": "PERMISSIVE", "escape": '"'})
     return lines.select(
         parsed.alias("r"), (fields == len(names)).alias("accepted"), F.input_file_name().alias("file")

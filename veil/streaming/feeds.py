@@ -300,7 +300,8 @@ def live_grant_counts_stream(
     key = ["object_type", "subject_type"]
 
     def totals(batch_id: int) -> DataFrame:
-        return _read_table(spark, f"{run}/counts/batch_id={batch_id}", counts_schema)
+        # a batch always stores its totals, so a missing folder is an error and never counts as zero
+        return spark.read.schema(counts_schema).parquet(f"{run}/counts/batch_id={batch_id}")
 
     def add_batch(batch: DataFrame, batch_id: int) -> None:
         net = (
