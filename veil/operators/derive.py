@@ -36,7 +36,8 @@ def held_names(s: Source, names: list[str] | DataFrame) -> DataFrame:
         perms = perms.join(names, "satisfied_name", "left_semi")
     else:
         perms = perms.filter(F.col("satisfied_name").isin(names))
-    live = live_grant_rows(s.table("subject_grants"), s.table("role_grants")).select("grant_id", "subject_type", "subject_id")
+    live = live_grant_rows(s.table("subject_grants"), s.table("role_grants"))
+    live = live.select("grant_id", "subject_type", "subject_id").distinct()  # a subject holds a grant on many entities
     granted = live.join(perms, "grant_id").select("subject_type", "subject_id", F.col("satisfied_name").alias("name")).distinct()
     direct = granted.filter(F.col("subject_type") == USER).select(F.col("subject_id").alias("principal"), "name")
     groups = granted.filter(F.col("subject_type") == GROUP).select(F.col("subject_id").alias("group_id"), "name")

@@ -12,6 +12,7 @@ from veil.functions.timewin import last_n_days_bounds
 from veil.operators.access_sql import with_access
 from veil.operators.mask import MASK_CTES, masked_projection_of
 from veil.operators.visibility import Governed
+from veil.sources.store import new_run_dir, write_and_reread
 from veil.sources.tables import Source
 
 # Attribute-map keys turned into columns by the pivot report.
@@ -43,12 +44,16 @@ def governed_report(
     """Visible records, masked cells, coalesced assignees, status filter, sort by risk, one page.
 
     The filter reads the masked value (a masked cell counts as NULL), so masking
-    never leaks through it.  The page is a top-k (offset + limit over a sort),
-    and ``total`` is the filtered count before paging.
+    never leaks through it.  The filtered records are stored once; the page, a
+    top-k (offset + limit over a sort), and ``total``, their count before
+    paging, both read them from there.
     """
     g = Governed(spark, source, principal)
     proj = masked_projection_of(g, g.source.table("grant_perms"))
-    filtered = proj.filter(F.col("status").isin(list(statuses)) & F.col("risk_value").isNotNull())
+    filtered = proj.filter(F.col("status").isin(list(statuses)) & F.col("risk_value").isNotNull()).select(
+        "entity_id", "shown_name", "risk_value", "assigned_users"
+    )
+    filtered = write_and_reread(filtered, f"{new_run_dir(spark, 'governed_report')}/filtered")
     total = filtered.count()
     page = (
         filtered.select("entity_id", "shown_name", "risk_value", sorted_distinct_non_null(F.col("assigned_users")).alias("assignees"))

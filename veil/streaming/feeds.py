@@ -226,47 +226,40 @@ def live_counts(state: DataFrame, role_grants: DataFrame) -> DataFrame:
     )
 
 
-# Columns of a grant version in the order that decides which version is current
-# (the order of ``current_grants``): modification time, event time, deleted rank,
-# then the remaining columns as a last tie-break.
-_VERSION_ORDER = ["rec_modified_time", "event_time", "__d", "policy_id", "entity_org_id", "subject_type",
-                  "update_dt", "is_deleted", "tenant_hash"]
+# Columns that decide, in this order, which version of a grant is current (the order of ``current_grants``).
+_VERSION_TIMES = ["rec_modified_time", "event_time"]
+_VERSION_TIES = ["policy_id", "entity_org_id", "subject_type", "update_dt", "is_deleted", "tenant_hash"]
 _DELTA_SCHEMA = "grant_id bigint, object_type string, subject_type string, is_deleted boolean, sign int"
-_VERSION_STATE = (
-    "rec_modified_time timestamp_ntz, event_time timestamp_ntz, __d int, policy_id bigint, entity_org_id string, "
-    "subject_type string, update_dt timestamp_ntz, is_deleted boolean, tenant_hash string"
-)
+_VERSION_STATE = "version string, subject_type string, is_deleted boolean"
 
 
-def _order_key(values) -> tuple:
-    """Sort key of one version: NULL below any value, as in Spark's ordering of structs."""
-    import pandas as pd
-
-    return tuple((0,) if v is None or (not isinstance(v, str) and pd.isna(v)) else (1, v) for v in values)
+def _sortable(feed: DataFrame, name: str) -> Column:
+    """A column as text that sorts as its values do, NULL first, also when more text follows."""
+    value, kind = F.col(name), feed.schema[name].dataType.typeName()
+    if kind == "string":
+        text = F.hex(value)
+    elif kind == "boolean":
+        text = value.cast("int").cast("string")
+    else:
+        number = value if kind == "long" else F.timestamp_diff("MICROSECOND", F.lit("1970-01-01").cast(kind), value)
+        text = F.lpad(F.hex(number.bitwiseXOR(F.lit(-(2**63)))), 16, "0")
+    return F.coalesce(F.concat(F.lit("1"), text, F.lit("!")), F.lit("!"))
 
 
 def _grant_deltas(key, frames, state):
     """For one grant key: keep the current version in state; on a change emit -1 for the old, +1 for the new."""
     import pandas as pd
 
-    best = tuple(state.get) if state.exists else None
-    old = best
-    for pdf in frames:
-        flag = pdf["is_deleted"]
-        pdf = pdf.assign(__d=[2 if v is True else 1 if v is False else 0 for v in flag.astype(object)])
-        for values in pdf[_VERSION_ORDER].astype(object).itertuples(index=False, name=None):
-            values = tuple(None if (not isinstance(v, str) and pd.isna(v)) else v for v in values)
-            if best is None or _order_key(values) > _order_key(best):
-                best = values
+    old = best = tuple(state.get) if state.exists else None
+    for frame in frames:
+        latest = frame.iloc[frame["version"].to_numpy().argmax()]
+        if best is None or latest["version"] > best[0]:
+            best = tuple(None if pd.isna(latest[c]) else latest[c] for c in ("version", "subject_type", "is_deleted"))
     if best == old:
         return
     state.update(best)
     grant_id, _, _, object_type = key
-    rows = []
-    at = {c: i for i, c in enumerate(_VERSION_ORDER)}
-    if old is not None:
-        rows.append((grant_id, object_type, old[at["subject_type"]], old[at["is_deleted"]], -1))
-    rows.append((grant_id, object_type, best[at["subject_type"]], best[at["is_deleted"]], 1))
+    rows = [(grant_id, object_type, *version[1:], sign) for version, sign in ((old, -1), (best, 1)) if version]
     yield pd.DataFrame(rows, columns=["grant_id", "object_type", "subject_type", "is_deleted", "sign"])
 
 
@@ -274,7 +267,10 @@ def grant_count_deltas(feed: DataFrame) -> DataFrame:
     """Streaming +1/-1 rows per grant key whose current version changed, from a state of one version per key."""
     from pyspark.sql.streaming.state import GroupStateTimeout
 
-    return feed.groupBy(*GRANT_KEY).applyInPandasWithState(
+    order = [_sortable(feed, c) for c in _VERSION_TIMES]
+    order += [_deleted_first(F.col("is_deleted")).cast("string"), *[_sortable(feed, c) for c in _VERSION_TIES]]
+    versions = feed.select(*GRANT_KEY, "subject_type", "is_deleted", F.concat(*order).alias("version"))
+    return versions.groupBy(*GRANT_KEY).applyInPandasWithState(
         _grant_deltas, _DELTA_SCHEMA, _VERSION_STATE, "update", GroupStateTimeout.NoTimeout
     )
 
