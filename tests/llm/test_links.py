@@ -63,6 +63,23 @@ def test_divided_clusters_keep_all_links(spark, texts):
     assert groups(1_000) == groups(10**9)
 
 
+def test_a_common_passage_alone_makes_no_cluster(spark, texts):
+    rng = random.Random(5)
+    passage = [f"p{i}" for i in range(60)]
+    rows = [(1000 + i, " ".join(passage + [f"x{rng.random()}" for _ in range(60)])) for i in range(40)]
+    docs = spark.createDataFrame([*texts.items(), *rows], "doc_id long, text string")
+    sizes = [(r.doc_id, 0, len(jaccard_join.ngram_set(r.text, 4))) for r in docs.collect() if r.text and r.text.strip()]
+    clusters = spark.createDataFrame(sizes, "node long, component long, n_shingles long")
+    divided = jaccard_join.without_chains(docs, clusters, 4, 85, block_grams=1000)
+    assert divided.filter("node >= 1000").count() == 0
+    # All links between similar documents stay.
+    groups = [
+        {tuple(r) for r in jaccard_join.connected_components(jaccard_join.cluster_links(docs, c, 4, 85)).collect()}
+        for c in (clusters, divided)
+    ]
+    assert groups[0] == groups[1] and len(groups[0]) > 50
+
+
 def test_bitmaps_lose_no_match_and_drop_most_others(spark):
     rows = spark.range(40_000).selectExpr("id AS doc_id", "'x' AS text")
     ids = spark.range(0, 80_000, 400).selectExpr("id AS doc_id")

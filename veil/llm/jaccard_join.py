@@ -1,10 +1,12 @@
 """Exact Jaccard join of documents on their word n-grams, and the groups that its links make.
 
-Two stages find all links without comparing all pairs.
+Three stages find all links without comparing all pairs.
 
 * Parts. Each document's n-grams are dealt by hash into so many parts that the n-grams in which two similar sets differ
   can't touch them all. So similar sets agree on at least one part that isn't empty, and documents that agree on a part form
   clusters.
+* Rare n-grams. Documents that have but a common passage in common can chain into a very large cluster. Such a cluster is
+  divided by the n-grams that few documents hold, of which similar sets share at least one.
 * Prefix tree. Within a cluster the sets are ordered by how many documents hold an n-gram and stored as a prefix tree.
   A walk through the tree counts the overlap with all documents at once, once for each shared prefix, and leaves a
   subtree when the n-grams that remain can't bring any document to the threshold.
@@ -13,11 +15,12 @@ Two stages find all links without comparing all pairs.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
 import xxhash
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,6 +50,15 @@ def ngram_set(text: str | None, n: int) -> np.ndarray:
     return np.unique(grams)
 
 
+def size_bounds(percent: int) -> np.ndarray:
+    """Classes of set sizes: class k has the sizes from bounds[k] to bounds[k+1] - 1. The sizes of two sets of similarity
+    `percent` are of the same class or of neighbouring ones."""
+    bounds = [1]
+    while bounds[-1] < 1 << 40:
+        bounds.append(bounds[-1] * 100 // percent + 1)
+    return np.array(bounds)
+
+
 class Parts:
     """Keys that two sets of similarity `percent` or more share.
 
@@ -62,10 +74,7 @@ class Parts:
 
     def __init__(self, percent: int):
         self.percent = percent
-        bounds = [1]
-        while bounds[-1] < 1 << 40:
-            bounds.append(bounds[-1] * 100 // percent + 1)
-        self.bounds = np.array(bounds)  # class k has the sizes from bounds[k] to bounds[k+1] - 1
+        self.bounds = size_bounds(percent)
         self.parts_of: dict[int, tuple[int, int]] = {}
 
     def parts(self, size_class: int) -> tuple[int, int]:
@@ -99,6 +108,42 @@ class Parts:
         return keys if parts - np.count_nonzero(filled) > spare else keys[filled]
 
 
+class RareGrams:
+    """Keys that two sets of similarity `percent` or more share: their rarest n-grams, each with a class of sizes.
+
+    In any order of all n-grams, the first that two sets share is among the first (100 - percent) % of either, and one more.
+    The order is by `counts`, how many documents hold an n-gram of a bucket, so it needs no exact counts.
+    """
+
+    BUCKETS = 1 << 20
+
+    def __init__(self, percent: int, counts: Broadcast):
+        self.percent, self.counts, self.bounds = percent, counts, size_bounds(percent)
+
+    def keys(self, grams: np.ndarray) -> np.ndarray:
+        first = len(grams) - -(-self.percent * len(grams) // 100) + 1
+        rarest = grams[np.lexsort((grams, self.counts.value[grams % np.uint64(self.BUCKETS)]))[:first]]
+        own = int(np.searchsorted(self.bounds, len(grams), side="right")) - 1
+        return np.concatenate([mixed(rarest + mixed(np.array([k], np.uint64))) for k in (own, own + 1)])
+
+
+def gram_counts(docs: DataFrame, n: int) -> np.ndarray:
+    """How many documents hold an n-gram of each bucket, as far as several in one task do; others count as rare."""
+
+    def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held = np.zeros(RareGrams.BUCKETS, np.int64)
+        for frame in frames:
+            for text in frame["text"]:
+                held[ngram_set(text, n) % np.uint64(RareGrams.BUCKETS)] += 1
+        several = np.flatnonzero(held > 1)
+        yield pd.DataFrame({"bucket": several, "held": held[several]})
+
+    found = docs.select("text").mapInPandas(count, "bucket long, held long").groupBy("bucket").agg(F.sum("held").alias("held")).toPandas()
+    counts = np.zeros(RareGrams.BUCKETS, np.int64)
+    counts[found["bucket"]] = found["held"]
+    return counts
+
+
 def measure_sets(docs: DataFrame, n: int) -> DataFrame:
     """doc_id, n_shingles and a hash of the whole set for every document."""
 
@@ -111,20 +156,19 @@ def measure_sets(docs: DataFrame, n: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInPandas(measure, "doc_id long, n_shingles long, set_hash long")
 
 
-def shared_part_links(docs: DataFrame, n: int, percent: int) -> DataFrame:
-    """Links (doc_id, other) that connect all documents which agree on a part.
+def shared_key_links(docs: DataFrame, n: int, keys_of: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
+    """Links (doc_id, other) that connect all documents whose n-grams have a key in common.
 
     Within a batch, documents that share a key are tied to the first of them at once and only that one is sent on, so a
     key that very many documents share costs each task one row.
     """
 
     def keys(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        parts = Parts(percent)
         for frame in frames:
             ids, found = [], []
             for doc_id, text in zip(frame["doc_id"], frame["text"]):
                 if len(grams := ngram_set(text, n)):
-                    found.append(parts.keys(grams))
+                    found.append(keys_of(grams))
                     ids.append(np.full(len(found[-1]), doc_id, np.int64))
             if not found:
                 continue
@@ -225,7 +269,11 @@ def _extended(overlap: np.ndarray, grams: np.ndarray, holders: list[np.ndarray])
     return overlap + np.bincount(np.concatenate([holders[g] for g in grams.tolist()]), minlength=len(overlap))
 
 
-def cluster_links(docs: DataFrame, clusters: DataFrame, n: int, percent: int, block_grams: int = 800_000) -> DataFrame:
+#: Most n-grams of a group of documents that one task compares at once.
+BLOCK_GRAMS = 800_000
+
+
+def cluster_links(docs: DataFrame, clusters: DataFrame, n: int, percent: int, block_grams: int = BLOCK_GRAMS) -> DataFrame:
     """Links (doc_id, other) within the clusters (node, component, n_shingles).
 
     A cluster with more than `block_grams` n-grams is divided by size: similar sets have sizes of one class or of two
@@ -259,6 +307,23 @@ def cluster_links(docs: DataFrame, clusters: DataFrame, n: int, percent: int, bl
     return members.repartition(*keys).sortWithinPartitions(*keys).mapInPandas(links, "doc_id long, other long")
 
 
+def without_chains(docs: DataFrame, clusters: DataFrame, n: int, percent: int, block_grams: int = BLOCK_GRAMS) -> DataFrame:
+    """The clusters (node, component, n_shingles), those with more than `block_grams` n-grams divided by rare n-grams.
+
+    Documents that turn out to share no rare n-gram with another are left out, as they are similar to none.
+    """
+    folder = new_run_dir(docs.sparkSession, "jaccard")
+    sizes = clusters.groupBy("component").agg(F.sum("n_shingles").alias("grams")).filter(F.col("grams") > block_grams)
+    large = write_and_reread(clusters.join(sizes.drop("grams"), "component", "left_semi").select("node", "n_shingles"), f"{folder}/large")
+    if large.isEmpty():
+        return clusters
+    texts = with_possible_matches(docs.select("doc_id", "text"), large.select(F.col("node").alias("doc_id")))
+    counts = docs.sparkSession.sparkContext.broadcast(gram_counts(texts, n))
+    divided = connected_components(shared_key_links(texts, n, RareGrams(percent, counts).keys)).join(large, "node")
+    rest = clusters.join(sizes, "component", "left_anti")
+    return write_and_reread(rest.unionByName(divided), f"{folder}/divided")
+
+
 def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     """The group of every document under links of Jaccard similarity `percent` or more over word n-grams.
 
@@ -282,9 +347,10 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFra
         ),
         f"{folder}/first",
     )
-    clusters = connected_components(shared_part_links(docs, n, percent))
+    clusters = connected_components(shared_key_links(docs, n, Parts(percent).keys))
     distinct = first.filter("doc_id = first").select(F.col("doc_id").alias("node"), "n_shingles")
     clusters = write_and_reread(clusters.join(distinct, "node"), f"{folder}/clusters")
+    clusters = without_chains(docs, clusters, n, percent)
     groups = connected_components(cluster_links(docs, clusters, n, percent))
     return first.join(groups, F.col("first") == F.col("node"), "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "first").alias("component_id")
