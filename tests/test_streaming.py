@@ -176,3 +176,11 @@ def test_snapshot_plus_later_batches_give_the_current_state(spark, odd):
     assert feeds.compact_grant_state(spark, run, schema) == second
     compacted = feeds.current_grant_state(spark, run, schema)
     assert sorted(rows_of_spark(compacted), key=repr) == _expected(spark, odd)
+
+
+def test_live_counts_store_one_version_of_each_key_a_batch(spark, small):
+    from veil.sources.store import new_run_dir
+
+    feeds.live_grant_counts_stream(spark, small, run_id="versions")
+    stored = spark.read.parquet(f"{new_run_dir(spark, 'live_grant_counts_stream', 'versions')}/versions")
+    assert stored.count() == ingest.current_grants(spark.read.parquet(f"{small}/subject_grants.parquet")).count()

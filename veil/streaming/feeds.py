@@ -226,104 +226,48 @@ def live_counts(state: DataFrame, role_grants: DataFrame) -> DataFrame:
     )
 
 
-# Columns that decide, in this order, which version of a grant is current (the order of ``current_grants``).
-_VERSION_TIMES = ["rec_modified_time", "event_time"]
-_VERSION_TIES = ["policy_id", "entity_org_id", "subject_type", "update_dt", "is_deleted", "tenant_hash"]
-_DELTA_SCHEMA = "grant_id bigint, object_type string, subject_type string, is_deleted boolean, sign int"
-_VERSION_STATE = "version string, subject_type string, is_deleted boolean"
-
-
-def _sortable(feed: DataFrame, name: str) -> Column:
-    """A column as text that sorts as its values do, NULL first, also when more text follows."""
-    value, kind = F.col(name), feed.schema[name].dataType.typeName()
-    if kind == "string":
-        text = F.hex(value)
-    elif kind == "boolean":
-        text = value.cast("int").cast("string")
-    else:
-        number = value if kind == "long" else F.timestamp_diff("MICROSECOND", F.lit("1970-01-01").cast(kind), value)
-        text = F.lpad(F.hex(number.bitwiseXOR(F.lit(-(2**63)))), 16, "0")
-    return F.coalesce(F.concat(F.lit("1"), text, F.lit("!")), F.lit("!"))
-
-
-def _grant_deltas(key, frames, state):
-    """For one grant key: keep the current version in state; on a change emit -1 for the old, +1 for the new."""
-    import pandas as pd
-
-    old = best = tuple(state.get) if state.exists else None
-    for frame in frames:
-        latest = frame.iloc[frame["version"].to_numpy().argmax()]
-        if best is None or latest["version"] > best[0]:
-            best = tuple(None if pd.isna(latest[c]) else latest[c] for c in ("version", "subject_type", "is_deleted"))
-    if best == old:
-        return
-    state.update(best)
-    grant_id, _, _, object_type = key
-    rows = [(grant_id, object_type, *version[1:], sign) for version, sign in ((old, -1), (best, 1)) if version]
-    yield pd.DataFrame(rows, columns=["grant_id", "object_type", "subject_type", "is_deleted", "sign"])
-
-
-def grant_count_deltas(feed: DataFrame) -> DataFrame:
-    """Streaming +1/-1 rows per grant key whose current version changed, from a state of one version per key."""
-    from pyspark.sql.streaming.state import GroupStateTimeout
-
-    order = [_sortable(feed, c) for c in _VERSION_TIMES]
-    order += [_deleted_first(F.col("is_deleted")).cast("string"), *[_sortable(feed, c) for c in _VERSION_TIES]]
-    versions = feed.select(*GRANT_KEY, "subject_type", "is_deleted", F.concat(*order).alias("version"))
-    return versions.groupBy(*GRANT_KEY).applyInPandasWithState(
-        _grant_deltas, _DELTA_SCHEMA, _VERSION_STATE, "update", GroupStateTimeout.NoTimeout
-    )
-
-
 def live_grant_counts_stream(
     spark: SparkSession, source: str, run_id: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """Stream the grant feed and keep running counts of live current grants per type and subject kind.
 
     The state store keeps the current version of every grant key. A batch
-    emits, for each key whose version changed, -1 for the old version and +1
-    for the new. Only live rows count (not deleted, grant live in the static
-    role grants). The batch's net change per (type, subject kind) is added to
-    the previous batch's totals and stored under this batch's id, so a batch
-    costs its own changes, and a replayed batch recomputes the same totals
-    from the same predecessor.
+    stores the versions that it touched. Those that are live (not deleted,
+    grant live in the static role grants) are added to the previous batch's
+    totals, and the live ones that they replace, found in the earlier
+    batches, are taken off. The totals are stored under the batch's id, and a
+    replayed batch recomputes the same totals from the same predecessor.
     """
     root = source.rstrip("/")
-    path = f"{root}/subject_grants.parquet"
     run = new_run_dir(spark, "live_grant_counts_stream", run_id)
-    live_ids = live_role_grants(spark.read.parquet(f"{root}/role_grants.parquet")).select("grant_id").distinct()
+    role_grants = spark.read.parquet(f"{root}/role_grants.parquet")
+    feed = read_feed(spark, f"{root}/subject_grants.parquet", files_per_batch)
+    updates = current_grants(feed).select(*GRANT_KEY, "subject_type", "is_deleted")
+    stored = updates.withColumn("batch_id", F.lit(None).cast("int")).schema
     counts_schema = "object_type string, subject_type string, live bigint"
     key = ["object_type", "subject_type"]
 
-    def totals(batch_id: int) -> DataFrame:
-        # a batch always stores its totals, so a missing folder is an error and never counts as zero
-        return spark.read.schema(counts_schema).parquet(f"{run}/counts/batch_id={batch_id}")
-
-    def add_batch(batch: DataFrame, batch_id: int) -> None:
-        net = (
-            batch.filter(F.col("is_deleted").eqNullSafe(False))
-            .join(live_ids, "grant_id", "left_semi")
-            .groupBy(*key)
-            .agg(F.sum("sign").cast("bigint").alias("live"))
-        )
-        before = totals(batch_id - 1) if batch_id > 0 else spark.createDataFrame([], counts_schema)
-        after = (
-            before.unionByName(net)
-            .groupBy(*key)
-            .agg(F.sum("live").cast("bigint").alias("live"))
-            .filter(F.col("live") != 0)
-        )
-        after.write.mode("overwrite").parquet(f"{run}/counts/batch_id={batch_id}")
-
-    query = (
-        grant_count_deltas(read_feed(spark, path, files_per_batch))
-        .writeStream.outputMode("update")
-        .foreachBatch(add_batch)
-        .option("checkpointLocation", f"{run}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    def add_batch(batch_id: int) -> None:
+        versions = spark.read.schema(stored).parquet(f"{run}/versions")
+        new = versions.filter(F.col("batch_id") == batch_id)
+        after = live_counts(new, role_grants)
+        if batch_id > 0:
+            touched = new.select(*[F.col(c).alias(f"new_{c}") for c in GRANT_KEY])
+            same_key = [F.col(c).eqNullSafe(F.col(f"new_{c}")) for c in GRANT_KEY]
+            replaced = (
+                versions.filter(F.col("batch_id") < batch_id)
+                .join(touched, same_key, "left_semi")
+                .groupBy(*GRANT_KEY)
+                .agg(F.max_by(F.struct("subject_type", "is_deleted"), "batch_id").alias("version"))
+                .select(*GRANT_KEY, "version.*")
+            )
+            gone = live_counts(replaced, role_grants).withColumn("live", -F.col("live"))
+            # a batch always stores its totals, so a missing folder is an error and never counts as zero
+            before = spark.read.schema(counts_schema).parquet(f"{run}/counts/batch_id={batch_id - 1}")
+            after = before.unionByName(after).unionByName(gone).groupBy(*key).agg(F.sum("live").alias("live"))
+        after.filter(F.col("live") != 0).write.mode("overwrite").parquet(f"{run}/counts/batch_id={batch_id}")
+
+    _run_upsert(updates, f"{run}/versions", f"{run}/checkpoint", add_batch)
     counts = _read_table(spark, f"{run}/counts", counts_schema + ", batch_id int")
     last = counts.agg(F.max("batch_id")).first()[0]
     if last is None:
