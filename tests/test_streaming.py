@@ -184,3 +184,11 @@ def test_live_counts_store_one_version_of_each_key_a_batch(spark, small):
     feeds.live_grant_counts_stream(spark, small, run_id="versions")
     stored = spark.read.parquet(f"{new_run_dir(spark, 'live_grant_counts_stream', 'versions')}/versions")
     assert stored.count() == ingest.current_grants(spark.read.parquet(f"{small}/subject_grants.parquet")).count()
+
+
+def _shuffles(result) -> bool:
+    return "Exchange" in result._jdf.queryExecution().executedPlan().toString()
+
+
+def test_current_state_of_one_batch_is_read_without_a_shuffle(spark, small):
+    assert not _shuffles(feeds.grant_change_stream(spark, small))

@@ -108,21 +108,24 @@ def _subfolders(spark: SparkSession, folder: str, prefix: str) -> list[int]:
 
 
 def _state_rows(spark: SparkSession, run: str, schema) -> DataFrame:
-    """Stored grant versions: the latest snapshot plus the batch folders written after it."""
+    """The current version of each key, all columns: the latest snapshot and the batch folders written after it.
+
+    A snapshot and a batch folder hold a key once, so only several of them are folded.
+    """
     snaps = _subfolders(spark, f"{run}/snapshots", "upto=")
-    with_batch = spark.createDataFrame([], schema).withColumn("batch_id", F.lit(None).cast("int")).schema
-    changes = _read_table(spark, f"{run}/current", with_batch)
-    if not snaps:
-        return changes.drop("batch_id")
-    upto = max(snaps)
-    snapshot = spark.read.schema(schema).parquet(f"{run}/snapshots/upto={upto}")
-    # batch folders are a partition column, so only the later folders are read
-    return snapshot.unionByName(changes.filter(F.col("batch_id") > upto).drop("batch_id"))
+    upto = max(snaps, default=-1)
+    folders = [f"{run}/current/batch_id={n}" for n in sorted(_subfolders(spark, f"{run}/current", "batch_id=")) if n > upto]
+    if snaps:
+        folders.append(f"{run}/snapshots/upto={upto}")
+    if not folders:
+        return spark.createDataFrame([], schema)
+    rows = spark.read.schema(schema).parquet(*folders)
+    return rows if len(folders) == 1 else current_grants(rows)
 
 
 def current_grant_state(spark: SparkSession, run: str, schema) -> DataFrame:
-    """The current grant state of a streaming run folder, folded per key."""
-    return current_grants(_state_rows(spark, run, schema)).select(*GRANT_OUT)
+    """The current grant state of a streaming run folder."""
+    return _state_rows(spark, run, schema).select(*GRANT_OUT)
 
 
 def compact_grant_state(spark: SparkSession, run: str, schema) -> int | None:
@@ -139,8 +142,7 @@ def compact_grant_state(spark: SparkSession, run: str, schema) -> int | None:
     if last in _subfolders(spark, f"{run}/snapshots", "upto="):
         return last
     # a batch written meanwhile may be folded in too; reading it again later changes nothing
-    folded = current_grants(_state_rows(spark, run, schema))
-    folded.select(*schema.fieldNames()).write.mode("errorifexists").parquet(f"{run}/snapshots/upto={last}")
+    _state_rows(spark, run, schema).select(*schema.fieldNames()).write.mode("errorifexists").parquet(f"{run}/snapshots/upto={last}")
     return last
 
 
