@@ -192,3 +192,8 @@ def _shuffles(result) -> bool:
 
 def test_current_state_of_one_batch_is_read_without_a_shuffle(spark, small):
     assert not _shuffles(feeds.grant_change_stream(spark, small))
+
+
+def test_changes_of_one_batch_are_read_without_a_copy_of_the_state(spark, small):
+    files = feeds.grant_state_changes(spark, small).inputFiles()
+    assert files and all("/versions/" in f for f in files)

@@ -196,13 +196,13 @@ def grant_state_changes(
     instants = {"before": before, "after": after}
     schema = grants_at(spark.read.parquet(path), instants).schema
     _run_upsert(grants_at(read_feed(spark, path, files_per_batch), instants), f"{run}/versions", f"{run}/checkpoint")
-    # Versions only grow, so the greatest of all batches is the last one.
-    versions = _read_table(spark, f"{run}/versions", schema).groupBy(*GRANT_KEY).agg(
-        *[F.max(name).alias(name) for name in instants]
-    )
-    versions = write_and_reread(versions, f"{run}/final")
+    versions = _read_table(spark, f"{run}/versions", schema)
+    # A batch holds a key once. Versions only grow, so the greatest of several batches is the last one.
+    if len(_subfolders(spark, f"{run}/versions", "batch_id=")) > 1:
+        versions = versions.groupBy(*GRANT_KEY).agg(*[F.max(name).alias(name) for name in instants])
+        versions = write_and_reread(versions, f"{run}/final")
     for name in instants:
-        snapshot = versions.filter(F.col(name).isNotNull()).select(*GRANT_KEY, f"{name}.*").drop("__r", "__e", "__d")
+        snapshot = versions.filter(F.col(name).isNotNull()).select(*GRANT_KEY, f"{name}.*").drop("__d")
         write_and_reread(snapshot, f"{run}/{name}")
     old, new = (F.coalesce(F.col(f"{name}.is_deleted"), F.lit(False)) for name in instants)
     change = (
