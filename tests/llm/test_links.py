@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -51,6 +52,18 @@ def test_groups_are_those_of_all_pairs(spark, texts, n, percent):
     assert {r.doc_id for r in kept.collect()} == {i for i, g in want.items() if g == i}
 
 
+def test_counts_of_very_many_ngrams_take_little_memory(spark):
+    text = " ".join(map(str, range(200_000)))
+    docs = spark.createDataFrame([(text,), (text,)], "text string").coalesce(1)
+    tracemalloc.start()
+    counts = jaccard_join.gram_counts(docs, 4)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    held = np.bincount((jaccard_join.ngram_set(text, 4) % np.uint64(len(counts))).astype(int), minlength=len(counts)) > 0
+    assert (counts[held] == 2).all() and not counts[~held].any()
+    assert most < 4 * counts.nbytes
+
+
 def test_divided_clusters_keep_all_links(spark, texts):
     docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
     sizes = [(i, 0, len(jaccard_join.ngram_set(t, 4))) for i, t in texts.items() if t and t.strip()]

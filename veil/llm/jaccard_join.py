@@ -138,9 +138,10 @@ def gram_counts(docs: DataFrame, n: int) -> np.ndarray:
         several = np.flatnonzero(held > 1)
         yield pd.DataFrame({"bucket": several, "held": held[several]})
 
-    found = docs.select("text").mapInPandas(count, "bucket long, held long").groupBy("bucket").agg(F.sum("held").alias("held")).toPandas()
+    found = docs.select("text").mapInPandas(count, "bucket long, held long").groupBy("bucket").agg(F.sum("held").alias("held"))
+    found = found.toArrow()  # two arrays, where a million rows as Python objects would take some hundred MB
     counts = np.zeros(RareGrams.BUCKETS, np.int64)
-    counts[found["bucket"]] = found["held"]
+    counts[found["bucket"].to_numpy()] = found["held"].to_numpy()
     return counts
 
 
