@@ -21,12 +21,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from veil.functions.types import object_type
 from veil.operators.access_sql import with_access
 from veil.operators.contexts import Context, context_for, contexts_of, default_principal
+from veil.operators.generate import keyed_index
 from veil.operators.grants import GROUP, USER, live_grant_rows, live_memberships
 from veil.operators.org import closure_of, subtree_of
 from veil.plans.joins import null_safe_in, with_existence_flag
@@ -157,18 +158,91 @@ class Governed:
 # ---- many principals at once ----------------------------------------------------------------
 
 
+def granted_counts(readers: DataFrame, recs: DataFrame, meta: AccessData, closure: DataFrame) -> DataFrame:
+    """Per reader (user, root, org): records that grants reach (by_grant), and those of them in the org's subtree (overlap).
+
+    Each record lists the groups it is granted to. A user's largest group is taken as a total. A record that only other grants
+    reach is counted at the first group that it shares with the user, or at the user's own grant if they share none, so the
+    records of a user are counted where they are joined and never brought together.
+    """
+    run = new_run_dir(recs.sparkSession, "granted_counts")
+    users = readers.select("user").distinct()
+    members = live_memberships(meta.group_members).withColumnRenamed("member_id", "user").join(users, "user", "left_semi")
+    groups = members.select(F.lit(GROUP).alias("subject_type"), F.col("group_id").alias("subject_id")).distinct()
+    subjects = groups.unionByName(users.select(F.lit(USER).alias("subject_type"), F.col("user").alias("subject_id")))
+    subjects = keyed_index(subjects, name="subject").withColumn("subject", F.col("subject").cast("int"))
+    subjects = write_and_reread(subjects, f"{run}/subjects")
+    units = keyed_index(closure.select(F.col("org_id").alias("org")).distinct(), name="unit")
+    units = write_and_reread(units.withColumn("unit", F.col("unit").cast("int")), f"{run}/units")
+    above = closure.select("org_id", F.col("ancestor_id").alias("org")).join(units, "org").groupBy("org_id").agg(
+        F.sort_array(F.collect_set("unit")).alias("above")
+    )
+
+    def of_type(kind: str) -> Column:
+        return F.sort_array(F.collect_set(F.when(F.col("subject_type") == kind, F.col("subject"))))
+
+    reached = (
+        live_grant_rows(meta.subject_grants, meta.role_grants)
+        .join(subjects, ["subject_type", "subject_id"])
+        .groupBy("entity_id", F.col("object_type").alias("root"))
+        .agg(of_type(GROUP).alias("groups"), of_type(USER).alias("users"))
+        .join(recs.withColumnRenamed("object_type", "root"), ["entity_id", "root"])
+        .select("root", "org_id", "groups", "users")
+    )
+    reached = write_and_reread(reached, f"{run}/reached")
+    alike = reached.groupBy("root", "org_id", "groups").agg(F.count(F.lit(1)).alias("n"))
+    by_group = alike.select("root", "org_id", "groups", "n", F.explode("groups").alias("subject"))
+    by_user = reached.select("root", "org_id", "groups", F.lit(1).cast("long").alias("n"), F.explode("users").alias("subject"))
+
+    unit_counts = by_group.groupBy("subject", "root", "org_id").agg(F.sum("n").alias("n"))
+    unit_counts = write_and_reread(unit_counts, f"{run}/unit_counts")
+    totals = unit_counts.groupBy("subject", "root").agg(F.sum("n").alias("n"))
+    group_numbers = subjects.filter(F.col("subject_type") == GROUP).select(F.col("subject_id").alias("group_id"), "subject")
+    own_numbers = subjects.filter(F.col("subject_type") == USER).select(F.col("subject_id").alias("user"), F.col("subject").alias("own"))
+    numbered = members.join(group_numbers, "group_id").select("user", "subject")
+    largest = (
+        numbered.join(readers.select("user", "root").distinct(), "user")
+        .join(totals, ["subject", "root"])
+        .groupBy("user", "root")
+        .agg(F.max(F.struct("n", "subject")).alias("largest"))
+    )
+    asked = (
+        readers.join(own_numbers, "user")
+        .join(numbered.groupBy("user").agg(F.sort_array(F.collect_set("subject")).alias("team")), "user", "left")
+        .join(largest, ["user", "root"], "left")
+        .join(units, "org", "left")
+        .select("user", "root", "org", "unit", "own", F.coalesce("team", F.array().cast("array<int>")).alias("team"),
+                F.coalesce("largest.subject", F.lit(-1)).alias("largest"), F.coalesce("largest.n", F.lit(0)).alias("n"))
+    )
+    asked = write_and_reread(asked, f"{run}/asked")
+
+    subtrees = (
+        unit_counts.join(closure.select("org_id", F.col("ancestor_id").alias("org")), "org_id")
+        .groupBy(F.col("subject").alias("largest"), "root", "org")
+        .agg(F.sum("n").alias("overlap"))
+    )
+    reader = ["user", "root", "org"]
+    in_largest = asked.join(subtrees, ["largest", "root", "org"], "left").select(*reader, F.col("n").alias("by_grant"), "overlap")
+    others = asked.drop("n").withColumn("subject", F.explode(F.concat("team", F.array("own")))).filter("subject <> largest")
+    listed = by_group.unionByName(by_user).join(above, "org_id", "left")
+    first_shared = F.coalesce(F.array_min(F.array_intersect("groups", "team")), F.col("own"))
+    further = (
+        salted_join(listed, others, ["subject", "root"], ["org_id", "groups"])
+        .filter(~F.array_contains("groups", F.col("largest")) & (F.col("subject") == first_shared))
+        .groupBy(*reader)
+        .agg(F.sum("n").alias("by_grant"), F.sum(F.when(F.array_contains("above", F.col("unit")), F.col("n"))).alias("overlap"))
+    )
+    return further.unionByName(in_largest).groupBy(*reader).agg(F.sum("by_grant").alias("by_grant"), F.sum("overlap").alias("overlap"))
+
+
 def visible_counts(contexts: DataFrame, records: DataFrame, meta: AccessData) -> DataFrame:
     """Per context ``key``: visible, by_grant, by_org, by_type and total record counts.
 
     ``contexts`` has columns key, user, org, mode, root, permissions.  No
     (context, record) product is formed: the type branch sums per-type counts,
-    the org branch sums per-(unit, type) counts over the closure, and the
-    grant branch takes the total of each user's largest group and adds the
-    entities that only other grants reach, so a group that holds most users
-    and most records is never expanded into pairs.  The org/grant overlap is
-    removed in the same two parts.
+    the org branch sums per-(unit, type) counts over the closure, and
+    ``granted_counts`` counts the grant branch and its overlap with the org branch.
     """
-    spark = records.sparkSession
     recs = records.select("entity_id", "object_type", "org_id")
     total = recs.count()
     type_counts = recs.groupBy("object_type").agg(F.count(F.lit(1)).alias("n"))
@@ -197,73 +271,15 @@ def visible_counts(contexts: DataFrame, records: DataFrame, meta: AccessData) ->
         .agg(F.sum("n").alias("by_org"))
     )
 
-    users = contexts.filter(F.col("user").isNotNull() & F.col("root").isNotNull()).select("user", "root").distinct()
-    live = live_grant_rows(meta.subject_grants, meta.role_grants)
-    direct = (
-        live.filter(F.col("subject_type") == USER)
-        .select(F.col("subject_id").alias("user"), F.col("object_type").alias("root"), "entity_id")
-        .join(users, ["user", "root"], "left_semi")
-    )
-    user_groups_df = live_memberships(meta.group_members).join(
-        users.withColumnRenamed("user", "member_id"), "member_id"
-    )
-    group_rows = (
-        live.filter(F.col("subject_type") == GROUP)
-        .select(F.col("subject_id").alias("group_id"), F.col("object_type").alias("root"), "entity_id")
-        .distinct()
-    )
-    run = new_run_dir(spark, "visible_counts")
-    group_rows = write_and_reread(group_rows, f"{run}/group_grants")
-    rooted = recs.withColumnRenamed("object_type", "root").withColumnRenamed("org_id", "entity_org")
-    unit_counts = group_rows.join(rooted, ["entity_id", "root"]).groupBy("group_id", "root", "entity_org").agg(
-        F.count(F.lit(1)).alias("n")
-    )
-    group_counts = unit_counts.groupBy("group_id", "root").agg(F.sum("n").alias("n"))
-    largest = (
-        user_groups_df.join(group_counts, ["group_id", "root"])
-        .groupBy(F.col("member_id").alias("user"), "root")
-        .agg(F.max(F.struct("n", "group_id")).alias("largest"))
-        .select("user", "root", F.col("largest.group_id").alias("largest"), F.col("largest.n").alias("n"))
-    )
-    largest = write_and_reread(largest, f"{run}/largest_groups")
-    others = user_groups_df.join(
-        largest.select(F.col("user").alias("member_id"), "root", F.col("largest").alias("group_id")),
-        ["member_id", "root", "group_id"],
-        "left_anti",
-    )
-    via_group = salted_join(group_rows, others, ["group_id", "root"], ["entity_id"]).select(
-        F.col("member_id").alias("user"), "root", "entity_id"
-    )
-    reach = (
-        direct.unionByName(via_group)
-        .distinct()
-        .join(largest.select("user", "root", F.col("largest").alias("group_id")), ["user", "root"], "left")
-        .join(group_rows, ["group_id", "root", "entity_id"], "left_anti")
-    )
-    in_scope = contexts.select("key", "user", "root", "org", "mode")
-    keyed = with_existence_flag(
-        reach.join(rooted, ["entity_id", "root"]).join(in_scope, ["user", "root"]),
-        closure,
-        [("entity_org", "org_id"), ("org", "ancestor_id")],
-        "in_subtree",
-    )
-    further = keyed.groupBy("key").agg(
-        F.count(F.lit(1)).alias("by_grant"),
-        F.count_if(F.col("in_subtree") & (F.col("mode") == "RBAC_ABAC")).alias("overlap"),
-    )
-    group_subtrees = (
-        unit_counts.join(closure.select(F.col("org_id").alias("entity_org"), F.col("ancestor_id").alias("org")), "entity_org")
-        .groupBy(F.col("group_id").alias("largest"), "root", "org")
-        .agg(F.sum("n").alias("in_subtree"))
-    )
-    in_largest = (
-        in_scope.join(largest, ["user", "root"])
-        .join(group_subtrees, ["largest", "root", "org"], "left")
-        .select("key", F.col("n").alias("by_grant"), F.when(F.col("mode") == "RBAC_ABAC", F.col("in_subtree")).alias("overlap"))
-    )
-    by_grant = further.unionByName(in_largest).groupBy("key").agg(
-        F.sum("by_grant").alias("by_grant"), F.sum("overlap").alias("overlap")
-    )
+    # The row filter reads the unit in mode RBAC_ABAC only, so contexts that differ in nothing else are counted once.
+    unit = F.when(F.col("mode") == "RBAC_ABAC", F.col("org")).alias("org")
+    scoped = contexts.filter(F.col("user").isNotNull() & F.col("root").isNotNull()).select("key", "user", "root", unit)
+    by_grant = scoped.join(
+        granted_counts(scoped.drop("key").distinct(), recs, meta, closure).select(
+            F.struct("user", "root", "org").alias("reader"), "by_grant", "overlap"
+        ),
+        F.struct("user", "root", "org").eqNullSafe(F.col("reader")),
+    ).select("key", "by_grant", "overlap")
 
     out = (
         contexts.select("key", "mode")
