@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from veil.plans.skew import hot_keys, salted_join
+from veil.plans.skew import block_join, hot_keys, salted_join
 
 
 def test_hot_keys_are_split_by_their_rows_and_no_pair_is_lost(spark):
@@ -15,3 +15,14 @@ def test_hot_keys_are_split_by_their_rows_and_no_pair_is_lost(spark):
     assert got.columns == ["k", "id", "v"]
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, big.join(other, "k").collect()))
     assert salted_join(big.limit(0), other, ["k"], ["id"]).count() == 0
+
+
+def test_many_pairs_of_one_key_are_stored_in_few_bytes(spark, tmp_path):
+    ids = spark.range(30_060).select(F.when(F.col("id") == 7, "rare").when(F.col("id") != 8, "hot").alias("k"), F.sha1(F.col("id").cast("string")).alias("v"), "id")
+    left, right = (ids.filter(c).select("k", F.col("v").alias(v)) for c, v in (("id < 60", "a"), ("id >= 60 OR id = 7", "b")))
+    block_join(left, right, ["k"], ["a"], ["b"]).write.parquet(str(tmp_path / "pairs"))
+    got = spark.read.parquet(str(tmp_path / "pairs"))
+    want = left.join(right, "k")
+    total = F.sum(F.xxhash64("k", "a", "b").cast("decimal(38)"))
+    assert got.count() == 58 * 30_000 + 1 and got.agg(total).first() == want.agg(total).first()
+    assert sum(f.stat().st_size for f in (tmp_path / "pairs").glob("*.parquet")) < 5 * 58 * 30_000
