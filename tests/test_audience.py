@@ -76,3 +76,29 @@ def test_a_record_reached_in_several_ways_counts_once(spark):
         ("ann", "Risk", "low"): (5, 3), ("ann", "Risk", "top"): (5, 4), ("ann", "Risk", None): (5, 0),
         ("ann", "Asset", "top"): (1, 1), ("bob", "Risk", "top"): (1, 0),
     }
+
+
+def test_a_granted_record_meets_each_context_once(spark):
+    # Made-up contexts, records, grants and members: "ann" reaches "a" through two groups and a direct grant.
+    contexts = [("p1", "ann", "low", "RBAC_ABAC", "Risk"), ("p2", "ann", "low", "ABAC", "Risk"), ("p3", "bob", None, "DISABLE", "Risk"),
+                ("p4", "ann", "low", "ABAC", "Asset"), ("p5", None, "low", "ABAC", "Risk")]
+    grants = [(1, "a", "Risk", "USER_GROUP", "staff"), (1, "a", "Risk", "USER_GROUP", "audit"), (1, "a", "Risk", "USER_ID", "ann"),
+              (1, "b", "Risk", "USER_ID", "ann"), (1, "b", "Risk", "USER_GROUP", "empty")]
+    meta = visibility.AccessData(
+        spark.createDataFrame(grants, "grant_id long, entity_id string, object_type string, subject_type string, subject_id string")
+        .withColumn("is_deleted", F.lit(False)),
+        spark.createDataFrame([(1, True, False)], "grant_id long, is_active boolean, is_deleted boolean"),
+        spark.createDataFrame([("staff", "ann", False), ("staff", "bob", False), ("audit", "ann", False)],
+                              "group_id string, member_id string, is_deleted boolean"),
+        spark.createDataFrame([("low", "top", False)], "org_id string, parent_org_id string, is_deleted boolean"),
+    )
+    found = audience.granted_pairs(
+        spark.createDataFrame(contexts, "principal string, user string, org string, mode string, root string"),
+        spark.createDataFrame([("a", "Risk", "low"), ("b", "Risk", "top")], "entity_id string, object_type string, org_id string"),
+        meta,
+        closure_of(meta.org_units),
+    )
+    assert sorted((r.principal, r.entity_id, r.in_unit, r.disabled) for r in found.collect()) == [
+        ("p1", "a", True, False), ("p1", "b", False, False), ("p2", "a", False, False), ("p2", "b", False, False),
+        ("p3", "a", False, True),
+    ]
