@@ -26,6 +26,35 @@ def test_exchanged_instants_exchange_the_words(spark, small):
     assert audience.access_diff(spark, small, LATE, LATE).isEmpty()
 
 
+def test_changes_for_a_large_group_are_stored_in_few_bytes(spark, tmp_path):
+    # Made-up tables: a group with 200 members gets 10,000 records and loses 100 others. One member held 10 of the new ones
+    # before, one joins late and never had the lost ones, and one sees all records of the unit.
+    def table(name, rows, *columns):
+        rows.selectExpr(*columns).write.mode("append").parquet(str(tmp_path / f"{name}.parquet"))
+
+    early, late = "timestamp_ntz'2025-01-01'", "timestamp_ntz'2026-05-01'"
+    grant = ["1L AS grant_id", "sha1(string(id)) AS entity_id", "'Assessment' AS object_type", f"{early} AS event_time"]
+    staff, ann = ([f"'{s}' AS subject_id", f"'{kind}' AS subject_type"] for s, kind in (("staff", "USER_GROUP"), ("u1", "USER_ID")))
+    for ids, when, deleted, subject in (((0, 10_000), late, False, staff), ((10_000, 10_100), early, False, staff),
+                                        ((10_000, 10_100), late, True, staff), ((0, 10), early, False, ann)):
+        table("subject_grants", spark.range(*ids), *grant, *subject, f"{when} AS rec_modified_time", f"{deleted} AS is_deleted")
+    table("role_grants", spark.range(1), "1L AS grant_id", "true AS is_active", "false AS is_deleted", f"{early} AS create_dt")
+    table("group_members", spark.range(200), "'staff' AS group_id", "concat('u', id) AS member_id", "false AS is_deleted",
+          f"if(id = 2, {late}, {early}) AS event_time")
+    table("org_units", spark.range(1), "'top' AS org_id", "'top' AS parent_org_id", "false AS is_deleted")
+    table("engagements", spark.range(10_100), "sha1(string(id)) AS entity_id", "'ASSESSMENT' AS entity_type", "'top' AS org_id")
+    claim = "named_struct('tenant', 1, 'user', concat('u', id), 'org', 'top', 'mode', if(id = 3, 'RBAC_ABAC', 'ABAC'), 'root', 'Assessment')"
+    table("user_claims", spark.range(200), "sha1(string(id)) AS principal", f"to_json({claim}) AS claim", "false AS is_deleted",
+          f"{early} AS updated_at")
+    audience.access_diff(spark, str(tmp_path)).write.parquet(str(tmp_path / "changes"))
+    changes = spark.read.parquet(str(tmp_path / "changes"))
+    assert {r.change: r["count"] for r in changes.groupBy("change").count().collect()} == {
+        "visible": 199 * 10_000 - 10, "hidden": 198 * 100
+    }
+    assert changes.distinct().count() == changes.count()
+    assert sum(f.stat().st_size for f in (tmp_path / "changes").glob("*.parquet")) < 2 * 199 * 10_000
+
+
 def test_state_changes_of_rows_in_any_order(spark, tmp_path):
     # Made-up versions of grants: (entity, modified, deleted), each key with one change.
     rows = [("added", LATE, False), ("deleted", EARLY, False), ("deleted", LATE, True), ("restored", EARLY, True),
