@@ -216,8 +216,12 @@ def granted_counts(readers: DataFrame, recs: DataFrame, meta: AccessData, closur
     )
     asked = write_and_reread(asked, f"{run}/asked")
 
+    # Only for the groups and units that readers ask for: each group with each unit would be far more.
+    wanted = asked.select(F.col("largest").alias("subject"), "root", "org").distinct()
     subtrees = (
-        unit_counts.join(closure.select("org_id", F.col("ancestor_id").alias("org")), "org_id")
+        unit_counts.join(wanted, ["subject", "root"], "left_semi")
+        .join(closure.select("org_id", F.col("ancestor_id").alias("org")), "org_id")
+        .join(wanted, ["subject", "root", "org"], "left_semi")
         .groupBy(F.col("subject").alias("largest"), "root", "org")
         .agg(F.sum("n").alias("overlap"))
     )
